@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.operators import calls, clean, match, summary
+from fieldsales.operators import calls, clean, detail, ledger, legacy, match, summary
+from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table
 
 SUMMARY_OUT = ["report_date", "salesperson", "customers_visited", "order_value_from_visits",
@@ -106,3 +107,115 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.kpi_totals(rep_summary(spark, data_dir)).select(
         "report_date", "customers_visited", "customers_called", "total_customers",
         "order_value_from_visits", "order_value_from_calls", "total_revenue")
+
+
+def summary_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.summary_mode_diff(rep_summary(spark, data_dir), rep_summary_legacy(spark, data_dir))
+
+
+# ---------------------------------------------------------------- legacy mode
+
+def match_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return legacy.match_positional(d.visits, d.orders).select(
+        "report_date", "row_pos", "visit_id", "sales_rep_final", "customer_name_final", "order_id",
+        "order_value", "customer_code", "sales_rep_order")
+
+
+def rep_summary_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as old reports computed it: positional matching, blank keys matching."""
+    d = Day(spark, data_dir)
+    return summary.rep_summary(legacy.match_positional(d.visits, d.orders), d.called()).select(*SUMMARY_OUT)
+
+
+# ---------------------------------------------------------------- ledger
+
+class Ledger(Day):
+    """The keyed match plus everything the per-rep detail listing is built from."""
+
+    def roster(self) -> DataFrame:
+        return calls.rep_roster(self.matched("rep"), self.called())
+
+    def entries(self) -> DataFrame:
+        return ledger.customer_ledger(self.matched("rep"), self.called(), self.orders, self.roster())
+
+    def positions(self) -> DataFrame:
+        return ledger.customer_position(self.entries())
+
+
+def items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.scan_order_items(landed(spark, data_dir, "order_details"))
+
+
+def dedup_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.dedup_visits(Day(spark, data_dir).matched("rep")).select(
+        "report_date", "salesperson", "customer", "visits", "time_spent", "first_visit_seq",
+        "last_visit_seq")
+
+
+def collect_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.collect_order_ids(cleaned_orders(spark, data_dir)).select(
+        "report_date", "salesperson", "customer", "order_ids", "order_count", "order_value")
+
+
+def classify_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return ledger.classify_contact(d.matched("rep"), d.called(), d.orders).select(
+        "report_date", "salesperson", "customer", "visited", "called", "ordered", "visit_type")
+
+
+def semi_join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Ledger(spark, data_dir)
+    return ledger.semi_join_roster(d.orders, d.roster()).select(
+        "report_date", "order_id", "sales_rep", "customer_name")
+
+
+def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ledger(spark, data_dir).entries().select(
+        "report_date", "salesperson", "customer", "visit_type", "time_spent", "order_ids")
+
+
+def customer_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ledger(spark, data_dir).positions().select(
+        "report_date", "salesperson", "customer", "visit_type", "first_seq",
+        F.col("position").cast("int"))
+
+
+# ---------------------------------------------------------------- order lines and detail rows
+
+def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items(spark, data_dir).select(*scans.ITEM_COLUMNS)
+
+
+def scan_items_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.scan_items_tolerant(landed(spark, data_dir, "order_details")).select(*scans.REJECT_COLUMNS)
+
+
+def project_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.project_line_items(items(spark, data_dir))
+
+
+def join_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = detail.join_order_items(Ledger(spark, data_dir).entries(), items(spark, data_dir))
+    return joined.select("report_date", "salesperson", "customer", "order_pos", "order_id",
+                         "item_seq", F.col("line_no").cast("int"), "product_id", "product_desc",
+                         "sold_qty", "unit_cost")
+
+
+def _offsets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    entry_items = detail.join_order_items(Ledger(spark, data_dir).entries(), items(spark, data_dir))
+    offsets = detail.report_row_offsets(Ledger(spark, data_dir).positions(), entry_items)
+    return offsets, entry_items
+
+
+def report_row_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    offsets, _ = _offsets(spark, data_dir)
+    return offsets.select("report_date", "salesperson", "customer", F.col("position").cast("int"),
+                          "item_rows", "rows_taken", "start_row")
+
+
+def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rep's detail listing as numbered rows."""
+    offsets, entry_items = _offsets(spark, data_dir)
+    return detail.report_rows(offsets, entry_items).select(
+        "report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
