@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.operators import calls, clean, detail, ledger, legacy, match, summary
+from fieldsales.functions import rep_key
+from fieldsales.operators import (audits, calls, clean, detail, identity, ledger, legacy, match, paging,
+                                   quality, render, requests, summary, trends)
 from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table
 
@@ -219,3 +221,215 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets, entry_items = _offsets(spark, data_dir)
     return detail.report_rows(offsets, entry_items).select(
         "report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
+
+
+# ---------------------------------------------------------------- documents
+
+def render_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return render.render_text(rep_summary(spark, data_dir))
+
+
+def render_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = landed(spark, data_dir, "report_requests").select("report_date")
+    return render.render_html_table(rep_summary(spark, data_dir), days)
+
+
+def render_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests_df = landed(spark, data_dir, "report_requests")
+    s = rep_summary(spark, data_dir)
+    tables = render.render_html_table(s, requests_df.select("report_date"))
+    return render.render_digest(summary.kpi_totals(s), tables, requests_df).select(
+        "report_date", "day_label", "customers_text", "currency", "revenue_text", "html")
+
+
+def report_date_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.report_date_tokens(landed(spark, data_dir, "report_requests"))
+
+
+def date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.date_labels(landed(spark, data_dir, "report_requests"))
+
+
+def rep_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    roster = Day(spark, data_dir)
+    keyed = calls.rep_roster(roster.matched("rep"), roster.called()).withColumn("rep_key", rep_key("salesperson"))
+    return (keyed.groupBy("report_date", "rep_key")
+            .agg(F.sort_array(F.collect_list("salesperson")).alias("reps"))
+            .withColumn("rep_count", F.size("reps").cast("int"))
+            .where(F.col("rep_count") >= 2))
+
+
+# ---------------------------------------------------------------- requests and paging
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = scans.typed_orders(landed(spark, data_dir, "order_feed"))
+    return requests.filter_orders(landed(spark, data_dir, "report_requests"), typed).select(
+        "request_id", "report_date", "order_id", "order_seq", "country_id", "workflow_id", "stage")
+
+
+def latest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = scans.typed_visits(landed(spark, data_dir, "visit_feed"))
+    return paging.latest_visits(typed).select("report_date", "rank", "visit_id", "rep_name", "shop_name",
+                                              "erp_code", "timespent")
+
+
+def page_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = scans.typed_orders(landed(spark, data_dir, "order_feed"))
+    return paging.page_orders(typed).select("report_date", "position", "order_id", "sales_rep",
+                                            "customer_name", "balance", "page_total", "last_page")
+
+
+# ---------------------------------------------------------------- data quality
+
+def _distinct_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return landed(spark, data_dir, name).distinct()
+
+
+def sanitize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits_df = landed(spark, data_dir, "visit_feed").select("timesheet_id", "erp_code").distinct()
+    orders_df = landed(spark, data_dir, "order_feed").select("id", "customer_code").distinct()
+    return quality.sanitize_keys({"visit_feed.erp_code": visits_df.select("erp_code"),
+                                  "order_feed.customer_code": orders_df.select("customer_code")})
+
+
+def profile_key_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = landed(spark, data_dir, "order_feed").select("id", "sales_rep", "customer_name", "customer_code").distinct()
+    v = landed(spark, data_dir, "visit_feed").select("timesheet_id", "rep_name", "shop_name", "erp_code").distinct()
+    cols = {f"order_feed.{c}": o.select(c) for c in ["sales_rep", "customer_name", "customer_code"]}
+    cols.update({f"visit_feed.{c}": v.select(c) for c in ["rep_name", "shop_name", "erp_code"]})
+    return quality.profile_key_hygiene(cols).select(
+        "column_name", "rows", "null_count", "empty_count", "masked_count", "padded_count", "quoted_count",
+        "control_count", "short_count", "min_length", "max_length", "all_set", "any_masked")
+
+
+def money_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = landed(spark, data_dir, "order_feed").select("id", "report_date", "total_value", "amount_paid",
+                                                      "balance").distinct()
+    return quality.money_parse_audit(o)
+
+
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [quality.duplicate_landings(landed(spark, data_dir, "order_feed"), "order_feed", "id"),
+             quality.duplicate_landings(landed(spark, data_dir, "visit_feed"), "visit_feed", "timesheet_id"),
+             quality.duplicate_landings(landed(spark, data_dir, "order_details"), "order_details", "order_id")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = landed(spark, data_dir, "order_feed").select("id", "report_date", "landed_at").distinct()
+    v = landed(spark, data_dir, "visit_feed").select("timesheet_id", "report_date", "landed_at").distinct()
+    return quality.late_arrivals(o, v).select("report_date", "late_orders", "late_visits", "last_landed_at",
+                                              "days_late")
+
+
+# ---------------------------------------------------------------- audits
+
+def orders_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return audits.orders_counted_twice(d.matched(), d.called()).select(
+        "report_date", "order_id", "matched_rows", "visiting_reps", "sales_rep", "customer_called", "order_value")
+
+
+def orders_counted_nowhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return audits.orders_counted_nowhere(d.matched(), d.called(), d.orders).select(
+        "report_date", "order_id", "sales_rep", "customer_name", "customer_code", "order_value")
+
+
+def repeat_visit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.repeat_visit_fanout(Day(spark, data_dir).matched()).select(
+        "report_date", "order_id", "times_counted", "visits", "reps", "order_value", "extra_value")
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir, orders=cleaned_orders(spark, data_dir, keep=("channel",)))
+    return audits.channel_mix(d.orders, d.matched(), d.called()).select(
+        "report_date", "channel", "orders", "matched_only", "called_only", "both", "neither", "value")
+
+
+def visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.visit_conversion(Day(spark, data_dir).matched("rep")).select(
+        "report_date", "salesperson", "visits", "code_matched", "name_matched", "unmatched", "conversion")
+
+
+def shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return audits.shared_customers(d.visits, d.orders).select(
+        "report_date", "customer", "reps", "visiting_reps", "ordering_reps")
+
+
+def call_only_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return audits.call_only_customers(d.called(), d.visits).select(
+        "customer", "orders", "value", "first_date", "last_date", "reps")
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return audits.customer_name_variants(d.orders, d.visits).select("code", "names", "name_count", "orders", "visits")
+
+
+def hot_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.hot_key_profile(cleaned_orders(spark, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scans.classify_documents(landed(spark, data_dir, "order_details"))
+
+
+def orders_without_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _documents(spark, data_dir)
+    return audits.orders_without_details(cleaned_orders(spark, data_dir), docs, scans.document_lines(docs)).select(
+        "report_date", "order_id", "sales_rep", "order_value", "reason")
+
+
+def order_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    printable = detail.project_line_items(items(spark, data_dir))
+    return audits.order_value_reconciliation(cleaned_orders(spark, data_dir), printable).select(
+        "report_date", "order_id", "lines", "lines_value", "order_value", "difference")
+
+
+def product_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    printable = detail.printable_line(items(spark, data_dir))
+    return audits.product_sales_daily(printable).select(
+        "report_date", "product_id", "lines", "orders", "quantity", "value")
+
+
+# ---------------------------------------------------------------- trends and estimates
+
+def rep_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rep_period_totals(rep_summary(spark, data_dir)).select(
+        "month", "salesperson", "days_active", "visit_customer_days", "call_customer_days",
+        "order_value_from_visits", "order_value_from_calls", "total_value")
+
+
+def rep_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rep_month_to_date(rep_summary(spark, data_dir))
+
+
+def top_reps_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.top_reps_by_revenue(trends.rep_period_totals(rep_summary(spark, data_dir)))
+
+
+def rep_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rep_customer_history(Ledger(spark, data_dir).entries()).select(
+        "salesperson", "customer", "days_listed", "visit_days", "call_days", "order_days", "orders",
+        "first_date", "last_date")
+
+
+def rep_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return trends.rep_daily_activity(d.summary(), d.matched("rep"), d.orders)
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.approx_distinct_customers(Day(spark, data_dir).matched("rep"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.approx_order_value_quantiles(cleaned_orders(spark, data_dir))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Day(spark, data_dir)
+    return identity.customer_identity_groups(d.orders, d.visits)
