@@ -75,21 +75,31 @@ def report_rows(offsets: DataFrame, entry_items: DataFrame, scope: Sequence[str]
     blank = F.lit("")
     no_num = F.lit(None).cast(QTY)
 
-    def rows(df, idx, kind, c1, c2, qty=no_num, cost=no_num, value=blank):
+    def rows(df, idx, kind, c1, c2, qty=no_num, cost=no_num, value=blank, kind_col=None):
         return df.select(*scope, "salesperson", idx.cast("int").alias("row_idx"),
-                         F.lit(kind).alias("row_kind"), c1.alias("cell_1"), c2.alias("cell_2"),
+                         (kind_col if kind_col is not None else F.lit(kind)).alias("row_kind"), c1.alias("cell_1"), c2.alias("cell_2"),
                          qty.cast(QTY).alias("quantity"), cost.cast(QTY).alias("unit_cost"),
                          value.alias("line_value"))
 
     start = F.col("start_row")
     has_items = F.col("item_rows") > 0
-    customer = rows(offsets, start, "customer", customer_label("customer", "visit_type"),
-                    time_spent_label("time_spent", "visit_type"))
-    header = rows(offsets.where(has_items), start + 1, "item_header", F.lit("Product ID"),
-                  F.lit("Product Description"), value=F.lit("Order Value"))
-    no_orders = rows(offsets.where(~has_items), start + 1, "no_orders", F.lit("No orders"), blank)
-    separator = rows(offsets, start + F.col("rows_taken") - 1, "separator", blank, blank)
+    # The customer row, the header or no-orders row, and the separator of
+    # each block come from one pass over the entries.
+    fixed = F.array(
+        F.struct(start.alias("idx"), F.lit("customer").alias("kind"),
+                 customer_label("customer", "visit_type").alias("c1"),
+                 time_spent_label("time_spent", "visit_type").alias("c2"), blank.alias("lv")),
+        F.struct((start + 1).alias("idx"),
+                 F.when(has_items, F.lit("item_header")).otherwise(F.lit("no_orders")).alias("kind"),
+                 F.when(has_items, F.lit("Product ID")).otherwise(F.lit("No orders")).alias("c1"),
+                 F.when(has_items, F.lit("Product Description")).otherwise(blank).alias("c2"),
+                 F.when(has_items, F.lit("Order Value")).otherwise(blank).alias("lv")),
+        F.struct((start + F.col("rows_taken") - 1).alias("idx"), F.lit("separator").alias("kind"),
+                 blank.alias("c1"), blank.alias("c2"), blank.alias("lv")))
+    block_rows = offsets.select(*scope, "salesperson", F.explode(fixed).alias("r"))
+    block_rows = rows(block_rows, F.col("r.idx"), None, F.col("r.c1"), F.col("r.c2"), value=F.col("r.lv"),
+                      kind_col=F.col("r.kind"))
     lines = printable_line(entry_items).join(offsets.select(*keys, "start_row"), keys, "inner")
     items = rows(lines, start + 1 + F.col("line_no"), "item", F.col("product_id"), F.col("description"),
                  F.col("quantity"), F.col("unit_cost"), F.col("line_value_text"))
-    return customer.unionByName(header).unionByName(no_orders).unionByName(items).unionByName(separator)
+    return block_rows.unionByName(items)

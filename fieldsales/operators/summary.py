@@ -73,3 +73,15 @@ def summary_mode_diff(keyed: DataFrame, legacy: DataFrame, scope: Sequence[str]
     for c in figures:
         cols += [f"keyed_{c}", f"legacy_{c}"]
     return both.where(differs).select(*cols)
+
+
+def changed_against(partial: DataFrame, full: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """``partial`` summary rows flagged ``changed`` where ``full`` differs in a figure or lacks the row."""
+    figures = SUMMARY_COLUMNS[1:]
+    f = full.select(*scope, "salesperson", *[F.col(c).alias(f"_full_{c}") for c in figures],
+                    F.lit(True).alias("_in_full"))
+    joined = partial.join(f, [*scope, "salesperson"], "left")
+    same = F.col("_in_full").isNotNull()
+    for c in figures:
+        same = same & F.col(c).eqNullSafe(F.col(f"_full_{c}"))
+    return joined.select(*scope, "salesperson", *figures, (~same).alias("changed"))

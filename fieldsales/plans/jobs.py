@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fieldsales.functions import rep_key
 from fieldsales.operators import (audits, calls, clean, detail, identity, ledger, legacy, match, paging,
                                    quality, render, requests, summary, trends)
+from fieldsales.plans import daily
+from fieldsales.session import new_work_dir
 from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table
 
@@ -36,21 +38,34 @@ def cleaned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Day:
-    """The cleaned inputs of one data folder and the keyed match built on them."""
+    """The cleaned inputs of one data folder and the keyed match built on them.
+
+    Derived frames are built once per instance, so a job that uses one in
+    several places holds one plan for it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, orders: DataFrame | None = None,
                  visits: DataFrame | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
         self.orders = orders if orders is not None else cleaned_orders(spark, data_dir)
         self.visits = visits if visits is not None else cleaned_visits(spark, data_dir)
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def matched(self, grain: str = "order") -> DataFrame:
-        return match.match_fallback(self.visits, self.orders, grain=grain)
+        return self._once(f"matched_{grain}", lambda: match.match_fallback(self.visits, self.orders, grain=grain))
 
     def called(self) -> DataFrame:
-        return calls.called_orders(self.visits, self.orders)
+        return self._once("called", lambda: calls.called_orders(self.visits, self.orders))
 
     def summary(self) -> DataFrame:
-        return summary.rep_summary(self.matched("rep"), self.called()).select(*SUMMARY_OUT)
+        return self._once("summary", lambda: summary.rep_summary(self.matched("rep"), self.called())
+                          .select(*SUMMARY_OUT))
 
 
 # ---------------------------------------------------------------- cleaning and matching
@@ -136,13 +151,26 @@ class Ledger(Day):
     """The keyed match plus everything the per-rep detail listing is built from."""
 
     def roster(self) -> DataFrame:
-        return calls.rep_roster(self.matched("rep"), self.called())
+        return self._once("roster", lambda: calls.rep_roster(self.matched("rep"), self.called()))
 
     def entries(self) -> DataFrame:
-        return ledger.customer_ledger(self.matched("rep"), self.called(), self.orders, self.roster())
+        return self._once("entries", lambda: ledger.customer_ledger(
+            self.matched("rep"), self.called(), self.orders, self.roster()))
 
     def positions(self) -> DataFrame:
-        return ledger.customer_position(self.entries())
+        return self._once("positions", lambda: ledger.customer_position(self.entries()))
+
+    def items(self) -> DataFrame:
+        return self._once("items", lambda: items(self.spark, self.data_dir))
+
+    def entry_items(self) -> DataFrame:
+        return self._once("entry_items", lambda: detail.join_order_items(self.entries(), self.items()))
+
+    def offsets(self) -> DataFrame:
+        return self._once("offsets", lambda: detail.report_row_offsets(self.positions(), self.entry_items()))
+
+    def report_rows(self) -> DataFrame:
+        return self._once("rows", lambda: detail.report_rows(self.offsets(), self.entry_items()))
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,29 +226,20 @@ def project_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = detail.join_order_items(Ledger(spark, data_dir).entries(), items(spark, data_dir))
-    return joined.select("report_date", "salesperson", "customer", "order_pos", "order_id",
-                         "item_seq", F.col("line_no").cast("int"), "product_id", "product_desc",
-                         "sold_qty", "unit_cost")
-
-
-def _offsets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    entry_items = detail.join_order_items(Ledger(spark, data_dir).entries(), items(spark, data_dir))
-    offsets = detail.report_row_offsets(Ledger(spark, data_dir).positions(), entry_items)
-    return offsets, entry_items
+    return Ledger(spark, data_dir).entry_items().select(
+        "report_date", "salesperson", "customer", "order_pos", "order_id", "item_seq",
+        F.col("line_no").cast("int"), "product_id", "product_desc", "sold_qty", "unit_cost")
 
 
 def report_row_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    offsets, _ = _offsets(spark, data_dir)
-    return offsets.select("report_date", "salesperson", "customer", F.col("position").cast("int"),
-                          "item_rows", "rows_taken", "start_row")
+    return Ledger(spark, data_dir).offsets().select(
+        "report_date", "salesperson", "customer", F.col("position").cast("int"), "item_rows", "rows_taken",
+        "start_row")
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's detail listing as numbered rows."""
-    offsets, entry_items = _offsets(spark, data_dir)
-    return detail.report_rows(offsets, entry_items).select(
-        "report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
+    return Ledger(spark, data_dir).report_rows().select("report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
 
 
 # ---------------------------------------------------------------- documents
@@ -433,3 +452,79 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Day(spark, data_dir)
     return identity.customer_identity_groups(d.orders, d.visits)
+
+
+# ---------------------------------------------------------------- stored outputs and whole runs
+
+def _feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (landed(spark, data_dir, "order_feed").select("report_date")
+            .unionByName(landed(spark, data_dir, "visit_feed").select("report_date")).distinct())
+
+
+def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summary partitioned by day under a fresh folder and return it read back."""
+    out = new_work_dir(spark, "summary")
+    return daily.write_summary_table(rep_summary(spark, data_dir), out, _feed_days(spark, data_dir))
+
+
+def write_rep_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each rep's detail rows in its own folder per day and return them read back."""
+    out = new_work_dir(spark, "rep_rows")
+    return daily.write_rep_rows(report_rows(spark, data_dir), out, _feed_days(spark, data_dir))
+
+
+def digest_from_saved_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summary, then build the digest from the stored table alone."""
+    out = new_work_dir(spark, "digest_run")
+    daily.write_summary_table(rep_summary(spark, data_dir), f"{out}/summary", _feed_days(spark, data_dir))
+    docs = daily.digest_from_saved_summary(spark, f"{out}/summary", landed(spark, data_dir, "report_requests"),
+                                           f"{out}/digest")
+    return docs.select("report_date", "total_customers", "total_revenue", "currency", "revenue_label", "html")
+
+
+def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily report for every requested day; returns the stored summary."""
+    out = new_work_dir(spark, "daily_report")
+    return daily.run_daily_report(landed(spark, data_dir, "order_feed"), landed(spark, data_dir, "visit_feed"),
+                                  landed(spark, data_dir, "order_details"),
+                                  landed(spark, data_dir, "report_requests"), out)
+
+
+def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed orders into a typed table partitioned by day; returns it read back."""
+    out = new_work_dir(spark, "orders")
+    return scans.write_typed(scans.typed_orders(landed(spark, data_dir, "order_feed")), out, scans.ORDER_COLUMNS)
+
+
+def scan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed timesheet entries into a typed table partitioned by day; returns it read back."""
+    out = new_work_dir(spark, "visits")
+    return scans.write_typed(scans.typed_visits(landed(spark, data_dir, "visit_feed")), out, scans.VISIT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reruns
+
+def summary_at_run_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary each day's 07:00 run saw, flagged where the full data changed it."""
+    orders = cleaned_orders(spark, data_dir, keep=("landed_at",))
+    visits = clean.clean_visits(landed(spark, data_dir, "visit_feed"), keep=("landed_at",))
+    on_time = F.col("landed_at") < quality.run_cutoff("report_date")
+    early = Day(spark, data_dir, orders=orders.where(on_time), visits=visits.where(on_time)).summary()
+    full = Day(spark, data_dir, orders=orders, visits=visits).summary()
+    return summary.changed_against(early, full)
+
+
+def override_rerun_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the summary for requests that widen the visit date range to several days."""
+    reqs = requests.visit_range_requests(landed(spark, data_dir, "report_requests"))
+    orders = cleaned_orders(spark, data_dir, keep=("country_id", "workflow_id"))
+    visits = cleaned_visits(spark, data_dir)
+    scope = ("request_id", "report_date")
+    r_orders = orders.join(reqs.select(*scope, "country_id", "workflow_id"),
+                           ["report_date", "country_id", "workflow_id"], "inner")
+    r_days = reqs.select(*scope, F.explode(F.sequence("range_start", "range_end")).alias("visit_day"))
+    r_visits = (visits.withColumnRenamed("report_date", "visit_day")
+                .join(r_days, "visit_day", "inner").drop("visit_day"))
+    matched = match.match_fallback(r_visits, r_orders, scope=scope, grain="rep")
+    called = calls.called_orders(r_visits, r_orders, scope=scope)
+    return summary.rep_summary(matched, called, scope=scope).select("request_id", *SUMMARY_OUT)

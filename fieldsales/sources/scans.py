@@ -92,3 +92,12 @@ def scan_order_items(order_details: DataFrame) -> DataFrame:
 def scan_items_tolerant(order_details: DataFrame) -> DataFrame:
     """The order-detail documents that cannot be read."""
     return document_rejects(classify_documents(order_details))
+
+
+def write_typed(df: DataFrame, path: str, columns) -> DataFrame:
+    """Write a typed landed table partitioned by day (replacing those days) and read it back."""
+    from fieldsales.sources.sinks import write_days
+
+    write_days(df.select(*columns), path)
+    spark = df.sparkSession
+    return spark.read.parquet(path).select(*columns)
