@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCOPE = ("report_date",)
@@ -86,6 +86,50 @@ def _finalise(df: DataFrame, kind: str) -> DataFrame:
             .withColumn("customer_name_final", F.col("customer_name_visit")))
 
 
+def _match_by_rep(visits: DataFrame, orders: DataFrame, scope) -> DataFrame:
+    """Keyed match at (visit, ordering rep) grain with one join.
+
+    Orders are reduced to one row per (day, key kind, key, rep) before the
+    shuffle, so a hot shop code ships a handful of rows.  Each visit offers
+    its code and its name as two candidate keys; a window over the visit's
+    own rows keeps code pairs if there are any, else name pairs, else one
+    unmatched row.
+    """
+    code = F.col("customer_code")
+    name = F.col("customer_name")
+    o_keys = F.array(
+        F.struct(F.lit("code").alias("kind"), F.when(code.isNotNull() & (code != ""), code).alias("_k")),
+        F.struct(F.lit("name").alias("kind"), F.when(name != "", name).alias("_k")))
+    o = (orders.select(*scope, F.col("sales_rep").alias("sales_rep_order"), "order_value",
+                       F.explode(o_keys).alias("key"))
+         .where(F.col("key._k").isNotNull())
+         .groupBy(*scope, F.col("key.kind").alias("kind"), F.col("key._k").alias("_k"), "sales_rep_order")
+         .agg(F.sum("order_value").alias("order_value"), F.count("*").alias("orders")))
+    erp = F.col("erp_code")
+    vname = F.col("customer_name")
+    v_keys = F.array(
+        F.struct(F.lit("code").alias("kind"), F.when(erp != "", erp).alias("_k")),
+        F.struct(F.lit("name").alias("kind"), F.when(vname != "", vname).alias("_k")))
+    v = visits.select(*scope, "visit_id", "visit_seq", F.col("sales_rep").alias("sales_rep_visit"),
+                      F.col("customer_name").alias("customer_name_visit"), "erp_code", "time_spent",
+                      F.explode(v_keys).alias("key")).select("*", "key.kind", "key._k").drop("key")
+    pairs = v.join(o, [*scope, "kind", "_k"], "left")
+    hit = F.col("orders").isNotNull()
+    per_visit = Window.partitionBy(*scope, "visit_id")
+    has_code = F.max((hit & (F.col("kind") == "code")).cast("int")).over(per_visit) == 1
+    has_name = F.max((hit & (F.col("kind") == "name")).cast("int")).over(per_visit) == 1
+    keep = ((hit & (F.col("kind") == "code"))
+            | (hit & (F.col("kind") == "name") & ~F.col("_has_code"))
+            | ((F.col("kind") == "code") & ~F.col("_has_code") & ~F.col("_has_name")))
+    out = (pairs.withColumn("_has_code", has_code).withColumn("_has_name", has_name).where(keep)
+           .withColumn("match_kind", F.when(hit, F.col("kind")).otherwise(F.lit("none")))
+           .withColumn("sales_rep_final", F.coalesce("sales_rep_visit", "sales_rep_order"))
+           .withColumn("customer_name_final", F.col("customer_name_visit"))
+           .withColumn("order_id", F.lit(None).cast("long"))
+           .withColumn("order_seq", F.lit(None).cast("long")))
+    return out.drop("kind", "_k", "_has_code", "_has_name")
+
+
 def match_fallback(visits: DataFrame, orders: DataFrame, scope: Sequence[str] = SCOPE,
                    grain: str = "order") -> DataFrame:
     """Code match first, name match only for visits without a code match, else one unmatched row.
@@ -94,6 +138,8 @@ def match_fallback(visits: DataFrame, orders: DataFrame, scope: Sequence[str] =
     ``sales_rep_final`` is the visit's rep, or the order's when the visit's is
     null; ``customer_name_final`` is the visit's stripped name.
     """
+    if grain == "rep":
+        return _match_by_rep(visits, orders, scope)
     v_code = _visit_side(visits, scope, "erp_code")
     code_hits, no_code = _pairs(v_code, _order_side(orders, scope, "customer_code", grain), scope)
     v_name = no_code.drop("_k").withColumn(

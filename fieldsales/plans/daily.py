@@ -71,8 +71,7 @@ def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame) -> DataF
     """Every roster rep's detail listing for the days present in the inputs."""
     matched = match.match_fallback(visits, orders, grain="rep")
     called = calls.called_orders(visits, orders)
-    roster = calls.rep_roster(matched, called)
-    entries = ledger.customer_ledger(matched, called, orders, roster)
+    entries = ledger.customer_ledger(matched, called, orders)
     entry_items = detail.join_order_items(entries, items)
     offsets = detail.report_row_offsets(ledger.customer_position(entries), entry_items)
     return detail.report_rows(offsets, entry_items)

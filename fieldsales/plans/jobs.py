@@ -155,7 +155,7 @@ class Ledger(Day):
 
     def entries(self) -> DataFrame:
         return self._once("entries", lambda: ledger.customer_ledger(
-            self.matched("rep"), self.called(), self.orders, self.roster()))
+            self.matched("rep"), self.called(), self.orders))
 
     def positions(self) -> DataFrame:
         return self._once("positions", lambda: ledger.customer_position(self.entries()))

@@ -54,8 +54,13 @@ def readable_json_object(body) -> F.Column:
 
 
 def classify_documents(order_details: DataFrame) -> DataFrame:
-    """Distinct detail documents with a ``readable`` flag."""
-    return (order_details.select("report_date", "order_id", "fetched_at", "body").distinct()
+    """Landed detail documents with a ``readable`` flag; copies are not yet collapsed.
+
+    Documents are parsed where they are read, and only the parsed lines (or
+    the reject rows) are shuffled to collapse landed copies, so raw bodies
+    never cross the network.
+    """
+    return (order_details.select("report_date", "order_id", "fetched_at", "body")
             .withColumn("readable", readable_json_object("body")))
 
 
@@ -64,24 +69,26 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
     Line fields are read as text, so a JSON number keeps the digits as written
     and a JSON null or missing field is null.  A missing, null or empty array
-    gives no rows.
+    gives no rows.  Copies of a document give identical lines, which collapse.
     """
     parsed = documents.where("readable").select(
-        "report_date", "order_id",
+        "report_date", "order_id", "fetched_at",
         F.from_json("body", schemas.DETAIL_DOCUMENT).getField("entries").alias("entries"))
-    return (parsed.select("report_date", "order_id", F.posexplode("entries").alias("pos", "e"))
-            .select("report_date", "order_id", (F.col("pos") + 1).cast("int").alias("item_seq"),
+    return (parsed.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
+            .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
                     F.col("e.product_id").alias("product_id"),
                     F.col("e.product_desc").alias("product_desc"),
                     F.col("e.sold_qty").alias("sold_qty"),
-                    F.col("e.unit_cost").alias("unit_cost")))
+                    F.col("e.unit_cost").alias("unit_cost"))
+            .distinct().drop("fetched_at"))
 
 
 def document_rejects(documents: DataFrame) -> DataFrame:
-    """Documents that do not parse as a JSON object, with their length in characters."""
+    """Documents that do not parse as a JSON object, with their length in characters; copies collapse."""
     return (documents.where(~F.col("readable"))
             .select("report_date", "order_id", "fetched_at",
-                    F.length("body").cast("int").alias("body_length")))
+                    F.length("body").cast("int").alias("body_length"))
+            .distinct())
 
 
 def scan_order_items(order_details: DataFrame) -> DataFrame:
