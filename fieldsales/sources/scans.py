@@ -27,23 +27,31 @@ ITEM_COLUMNS = ["report_date", "order_id", "item_seq", "product_id", "product_de
 REJECT_COLUMNS = ["report_date", "order_id", "fetched_at", "body_length"]
 
 
+def order_layout(order_feed: DataFrame) -> DataFrame:
+    """Landed order records in the typed order layout, copies kept (row by row, so streams can use it)."""
+    df = require_filled(order_feed, schemas.REQUIRED["order_feed"])
+    return df.select(F.col("report_date"), F.col("feed_seq").alias("order_seq"),
+                     F.col("id").alias("order_id"), "sales_rep", "customer_name", "customer_code",
+                     "balance", "total_value", "amount_paid", "stage", "entry_time", "landed_at",
+                     "country_id", "workflow_id")
+
+
+def visit_layout(visit_feed: DataFrame) -> DataFrame:
+    """Landed timesheet entries in the typed visit layout, copies kept."""
+    df = require_filled(visit_feed, schemas.REQUIRED["visit_feed"])
+    return df.select(F.col("report_date"), F.col("feed_seq").alias("visit_seq"),
+                     F.col("timesheet_id").alias("visit_id"), "rep_name", "shop_name", "erp_code",
+                     "timespent", "landed_at")
+
+
 def typed_orders(order_feed: DataFrame) -> DataFrame:
     """One row per distinct landed order record, in the typed order layout."""
-    df = require_filled(order_feed, schemas.REQUIRED["order_feed"])
-    return (df.select(F.col("report_date"), F.col("feed_seq").alias("order_seq"),
-                      F.col("id").alias("order_id"), "sales_rep", "customer_name", "customer_code",
-                      "balance", "total_value", "amount_paid", "stage", "entry_time", "landed_at",
-                      "country_id", "workflow_id")
-            .distinct())
+    return order_layout(order_feed).distinct()
 
 
 def typed_visits(visit_feed: DataFrame) -> DataFrame:
     """One row per distinct landed timesheet entry, in the typed visit layout."""
-    df = require_filled(visit_feed, schemas.REQUIRED["visit_feed"])
-    return (df.select(F.col("report_date"), F.col("feed_seq").alias("visit_seq"),
-                      F.col("timesheet_id").alias("visit_id"), "rep_name", "shop_name", "erp_code",
-                      "timespent", "landed_at")
-            .distinct())
+    return visit_layout(visit_feed).distinct()
 
 
 def readable_json_object(body) -> F.Column:
@@ -64,31 +72,32 @@ def classify_documents(order_details: DataFrame) -> DataFrame:
             .withColumn("readable", readable_json_object("body")))
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
+def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """One row per element of a readable document's ``entries`` array, numbered from 1.
 
     Line fields are read as text, so a JSON number keeps the digits as written
     and a JSON null or missing field is null.  A missing, null or empty array
-    gives no rows.  Copies of a document give identical lines, which collapse.
+    gives no rows.  Copies of a document give identical lines, which collapse
+    unless ``collapse_copies`` is off (a stream that already dropped copies).
     """
     parsed = documents.where("readable").select(
         "report_date", "order_id", "fetched_at",
         F.from_json("body", schemas.DETAIL_DOCUMENT).getField("entries").alias("entries"))
-    return (parsed.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
-            .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
-                    F.col("e.product_id").alias("product_id"),
-                    F.col("e.product_desc").alias("product_desc"),
-                    F.col("e.sold_qty").alias("sold_qty"),
-                    F.col("e.unit_cost").alias("unit_cost"))
-            .distinct().drop("fetched_at"))
+    lines = (parsed.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
+             .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
+                     F.col("e.product_id").alias("product_id"),
+                     F.col("e.product_desc").alias("product_desc"),
+                     F.col("e.sold_qty").alias("sold_qty"),
+                     F.col("e.unit_cost").alias("unit_cost")))
+    return (lines.distinct() if collapse_copies else lines).drop("fetched_at")
 
 
-def document_rejects(documents: DataFrame) -> DataFrame:
+def document_rejects(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Documents that do not parse as a JSON object, with their length in characters; copies collapse."""
-    return (documents.where(~F.col("readable"))
-            .select("report_date", "order_id", "fetched_at",
-                    F.length("body").cast("int").alias("body_length"))
-            .distinct())
+    rejects = (documents.where(~F.col("readable"))
+               .select("report_date", "order_id", "fetched_at",
+                       F.length("body").cast("int").alias("body_length")))
+    return rejects.distinct() if collapse_copies else rejects
 
 
 def scan_order_items(order_details: DataFrame) -> DataFrame:
