@@ -8,8 +8,12 @@ set aside with their order id so every other order keeps its lines.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fieldsales import schemas
 from fieldsales.sources.landed import require_filled
@@ -72,6 +76,42 @@ def classify_documents(order_details: DataFrame) -> DataFrame:
             .withColumn("readable", readable_json_object("body")))
 
 
+_ENTRY_FIELDS = schemas.DETAIL_ENTRY.fieldNames()
+
+
+def _as_text(value):
+    """A parsed JSON value as text: numbers arrive as their literal text already."""
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return json.dumps(value, separators=(",", ":"))
+
+
+def _entries_of(body):
+    if body is None:
+        return None
+    try:
+        doc = json.loads(body, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+    entries = doc.get("entries") if isinstance(doc, dict) else None
+    if not isinstance(entries, list):
+        return None
+    return [{f: _as_text(e.get(f)) if isinstance(e, dict) else None for f in _ENTRY_FIELDS} for e in entries]
+
+
+@F.pandas_udf(ArrayType(schemas.DETAIL_ENTRY))
+def detail_entries(bodies: pd.Series) -> pd.Series:
+    """The ``entries`` array of each document, every field as text with numbers exactly as written.
+
+    Spark's JSON readers render numbers through a double (5.50 becomes 5.5,
+    1e5 becomes 100000.0), so this one step runs in Python over Arrow
+    batches; it only sees documents already found readable.
+    """
+    return bodies.map(_entries_of)
+
+
 def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """One row per element of a readable document's ``entries`` array, numbered from 1.
 
@@ -82,7 +122,7 @@ def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFr
     """
     parsed = documents.where("readable").select(
         "report_date", "order_id", "fetched_at",
-        F.from_json("body", schemas.DETAIL_DOCUMENT).getField("entries").alias("entries"))
+        detail_entries("body").alias("entries"))
     lines = (parsed.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
              .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
                      F.col("e.product_id").alias("product_id"),
