@@ -20,6 +20,7 @@ from fieldsales.functions import format_money, rep_key
 from fieldsales.operators import calls, detail, ledger, match, render, requests, summary
 from fieldsales.operators.clean import clean_orders, clean_visits
 from fieldsales.sources import scans
+from fieldsales.sources.landed import spread_for_parsing
 from fieldsales.sources.sinks import read_partitioned, write_days, write_documents
 
 SUMMARY_SCHEMA = StructType([
@@ -110,7 +111,7 @@ def run_daily_report(order_feed: DataFrame, visit_feed: DataFrame, order_details
     orders = requests.requested_orders(requests_df, clean_orders(order_feed, keep=("country_id", "workflow_id")))
     orders = orders.drop("country_id", "workflow_id").persist(StorageLevel.MEMORY_AND_DISK)
     visits = clean_visits(visit_feed).join(days, "report_date", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    docs = scans.classify_documents(order_details.join(days, "report_date", "left_semi"))
+    docs = scans.classify_documents(spread_for_parsing(order_details.join(days, "report_date", "left_semi")))
     try:
         matched = match.match_fallback(visits, orders, grain="rep")
         summary_df = summary.rep_summary(matched, calls.called_orders(visits, orders)).persist(

@@ -15,9 +15,9 @@ from fieldsales.functions import rep_key
 from fieldsales.operators import (audits, calls, clean, detail, identity, ledger, legacy, match, paging,
                                    quality, render, requests, summary, trends)
 from fieldsales.plans import daily
-from fieldsales.session import new_work_dir
+from fieldsales.session import checkpoint_root, new_work_dir
 from fieldsales.sources import scans
-from fieldsales.sources.landed import read_table
+from fieldsales.sources.landed import read_table, spread_for_parsing
 
 SUMMARY_OUT = ["report_date", "salesperson", "customers_visited", "order_value_from_visits",
                "customers_called", "order_value_from_calls"]
@@ -148,14 +148,30 @@ def rep_summary_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ledger
 
 class Ledger(Day):
-    """The keyed match plus everything the per-rep detail listing is built from."""
+    """The keyed match plus everything the per-rep detail listing is built from.
+
+    With ``shared=True`` the ledger and its joined order lines are written
+    once to the checkpoint folder, because the detail listing reads each of
+    them along two paths (block offsets and printed rows) that would
+    otherwise recompute the match, the ledger and the document scan twice.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, shared: bool = False, **inputs):
+        super().__init__(spark, data_dir, **inputs)
+        self.shared = shared
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.shared:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def roster(self) -> DataFrame:
         return self._once("roster", lambda: calls.rep_roster(self.matched("rep"), self.called()))
 
     def entries(self) -> DataFrame:
-        return self._once("entries", lambda: ledger.customer_ledger(
-            self.matched("rep"), self.called(), self.orders))
+        return self._once("entries", lambda: self._shared(ledger.customer_ledger(
+            self.matched("rep"), self.called(), self.orders)))
 
     def positions(self) -> DataFrame:
         return self._once("positions", lambda: ledger.customer_position(self.entries()))
@@ -164,7 +180,8 @@ class Ledger(Day):
         return self._once("items", lambda: items(self.spark, self.data_dir))
 
     def entry_items(self) -> DataFrame:
-        return self._once("entry_items", lambda: detail.join_order_items(self.entries(), self.items()))
+        return self._once("entry_items", lambda: self._shared(
+            detail.join_order_items(self.entries(), self.items())))
 
     def offsets(self) -> DataFrame:
         return self._once("offsets", lambda: detail.report_row_offsets(self.positions(), self.entry_items()))
@@ -239,7 +256,7 @@ def report_row_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's detail listing as numbered rows."""
-    return Ledger(spark, data_dir).report_rows().select("report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
+    return Ledger(spark, data_dir, shared=True).report_rows().select("report_date", "salesperson", *detail.REPORT_ROW_COLUMNS)
 
 
 # ---------------------------------------------------------------- documents
@@ -393,7 +410,7 @@ def hot_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scans.classify_documents(landed(spark, data_dir, "order_details"))
+    return scans.classify_documents(spread_for_parsing(landed(spark, data_dir, "order_details")))
 
 
 def orders_without_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,18 @@ def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     if columns:
         df = df.select(*columns)
     return df.distinct()
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before CPU-heavy parsing when it arrives in fewer partitions.
+
+    A table stored as a few large row groups is read by a few tasks only;
+    parsing its documents would then run on a few cores.  Large inputs
+    arrive in many more partitions than there are cores and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fieldsales import schemas
-from fieldsales.sources.landed import require_filled
+from fieldsales.sources.landed import require_filled, spread_for_parsing
 
 ORDER_COLUMNS = ["report_date", "order_seq", "order_id", "sales_rep", "customer_name", "customer_code",
                  "balance", "total_value", "amount_paid", "stage", "entry_time", "landed_at",
@@ -76,40 +76,45 @@ def classify_documents(order_details: DataFrame) -> DataFrame:
             .withColumn("readable", readable_json_object("body")))
 
 
-_ENTRY_FIELDS = schemas.DETAIL_ENTRY.fieldNames()
+def _detail_entries_udf():
+    """Build the line extractor from nested functions only.
 
+    Nested functions travel to the Python workers by value, so executors
+    need nothing of this package installed to run it.
+    """
+    fields = list(schemas.DETAIL_ENTRY.fieldNames())
 
-def _as_text(value):
-    """A parsed JSON value as text: numbers arrive as their literal text already."""
-    if value is None or isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"))
+    def as_text(value):
+        # Numbers arrive as their literal text already.
+        if value is None or isinstance(value, str):
+            return value
+        if isinstance(value, bool):
+            return "true" if value else "false"
+        return json.dumps(value, separators=(",", ":"))
 
+    def entries_of(body):
+        if body is None:
+            return None
+        try:
+            doc = json.loads(body, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        entries = doc.get("entries") if isinstance(doc, dict) else None
+        if not isinstance(entries, list):
+            return None
+        return [{f: as_text(e.get(f)) if isinstance(e, dict) else None for f in fields} for e in entries]
 
-def _entries_of(body):
-    if body is None:
-        return None
-    try:
-        doc = json.loads(body, parse_float=str, parse_int=str)
-    except ValueError:
-        return None
-    entries = doc.get("entries") if isinstance(doc, dict) else None
-    if not isinstance(entries, list):
-        return None
-    return [{f: _as_text(e.get(f)) if isinstance(e, dict) else None for f in _ENTRY_FIELDS} for e in entries]
+    def extract(bodies: pd.Series) -> pd.Series:
+        return bodies.map(entries_of)
 
+    return F.pandas_udf(extract, ArrayType(schemas.DETAIL_ENTRY))
 
-@F.pandas_udf(ArrayType(schemas.DETAIL_ENTRY))
-def detail_entries(bodies: pd.Series) -> pd.Series:
-    """The ``entries`` array of each document, every field as text with numbers exactly as written.
 
-    Spark's JSON readers render numbers through a double (5.50 becomes 5.5,
-    1e5 becomes 100000.0), so this one step runs in Python over Arrow
-    batches; it only sees documents already found readable.
-    """
-    return bodies.map(_entries_of)
+# The ``entries`` array of each document, every field as text with numbers
+# exactly as written.  Spark's JSON readers render numbers through a double
+# (5.50 becomes 5.5, 1e5 becomes 100000.0), so this one step runs in Python
+# over Arrow batches; it only sees documents already found readable.
+detail_entries = _detail_entries_udf()
 
 
 def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
@@ -142,12 +147,12 @@ def document_rejects(documents: DataFrame, collapse_copies: bool = True) -> Data
 
 def scan_order_items(order_details: DataFrame) -> DataFrame:
     """Every readable order-detail document flattened into order lines."""
-    return document_lines(classify_documents(order_details))
+    return document_lines(classify_documents(spread_for_parsing(order_details)))
 
 
 def scan_items_tolerant(order_details: DataFrame) -> DataFrame:
     """The order-detail documents that cannot be read."""
-    return document_rejects(classify_documents(order_details))
+    return document_rejects(classify_documents(spread_for_parsing(order_details)))
 
 
 def write_typed(df: DataFrame, path: str, columns) -> DataFrame:
