@@ -303,6 +303,13 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "report_date", "order_id", "order_seq", "country_id", "workflow_id", "stage")
 
 
+def filter_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report request, the cleaned visits of the days its visit date range covers."""
+    return requests.filter_visits(landed(spark, data_dir, "report_requests"), cleaned_visits(spark, data_dir)).select(
+        "request_id", "report_date", "visit_day", "visit_id", "visit_seq", "sales_rep", "customer_name", "erp_code",
+        "time_spent")
+
+
 def latest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = scans.typed_visits(landed(spark, data_dir, "visit_feed"))
     return paging.latest_visits(typed).select("report_date", "rank", "visit_id", "rep_name", "shop_name",

@@ -182,3 +182,16 @@ def test_printable_line_values(spark):
     got = {r.item_seq: r for r in detail.project_line_items(items).collect()}
     assert got[1].description == "Soap" and got[1].line_value == Decimal("4.01")
     assert got[2].product_id == "" and got[2].quantity == Decimal("0")
+
+
+def test_filter_visits_follows_each_requests_range(spark):
+    from fieldsales.operators import requests
+    reqs = spark.createDataFrame(
+        [(1, DAY, None), (2, DAY2, "2026-03-02 - 2026-03-03"), (3, DAY2, "2026-03-04 - 2026-03-02"),
+         (4, DAY, "not a range")],
+        "request_id long, report_date date, date_range_override string")
+    v = clean.clean_visits(feed(spark, "visit_feed", [visit(1, day=DAY), visit(2, day=DAY2),
+                                                       visit(3, day=dt.date(2026, 3, 1))]))
+    got = sorted((r.request_id, r.visit_id) for r in requests.filter_visits(reqs, v).collect())
+    # A reversed or unreadable range falls back to the request's own day.
+    assert got == [(1, 1), (2, 1), (2, 2), (3, 2), (4, 1)]
