@@ -19,6 +19,7 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
 from fieldsales.functions import format_money, rep_key
 from fieldsales.operators import calls, detail, ledger, match, render, requests, summary
 from fieldsales.operators.clean import clean_orders, clean_visits
+from fieldsales.session import materialize
 from fieldsales.sources import scans
 from fieldsales.sources.landed import spread_for_parsing
 from fieldsales.sources.sinks import read_partitioned, write_days, write_documents
@@ -72,8 +73,9 @@ def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame) -> DataF
     """Every roster rep's detail listing for the days present in the inputs."""
     matched = match.match_fallback(visits, orders, grain="rep")
     called = calls.called_orders(visits, orders)
-    entries = ledger.customer_ledger(matched, called, orders)
-    entry_items = detail.join_order_items(entries, items)
+    # The ledger and its lines each feed two steps below; write them once.
+    entries = materialize(ledger.customer_ledger(matched, called, orders))
+    entry_items = materialize(detail.join_order_items(entries, items, orders))
     offsets = detail.report_row_offsets(ledger.customer_position(entries), entry_items)
     return detail.report_rows(offsets, entry_items)
 

@@ -15,7 +15,7 @@ from fieldsales.functions import rep_key
 from fieldsales.operators import (audits, calls, clean, detail, identity, ledger, legacy, match, paging,
                                    quality, render, requests, summary, trends)
 from fieldsales.plans import daily
-from fieldsales.session import checkpoint_root, new_work_dir
+from fieldsales.session import materialize, new_work_dir
 from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table, spread_for_parsing
 
@@ -163,8 +163,7 @@ class Ledger(Day):
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.shared:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(df)
 
     def roster(self) -> DataFrame:
         return self._once("roster", lambda: calls.rep_roster(self.matched("rep"), self.called()))
@@ -181,7 +180,7 @@ class Ledger(Day):
 
     def entry_items(self) -> DataFrame:
         return self._once("entry_items", lambda: self._shared(
-            detail.join_order_items(self.entries(), self.items())))
+            detail.join_order_items(self.entries(), self.items(), self.orders)))
 
     def offsets(self) -> DataFrame:
         return self._once("offsets", lambda: detail.report_row_offsets(self.positions(), self.entry_items()))

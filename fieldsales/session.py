@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several later steps: the plan
+    after it stays small and the result is not recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+

@@ -195,3 +195,23 @@ def test_filter_visits_follows_each_requests_range(spark):
     got = sorted((r.request_id, r.visit_id) for r in requests.filter_visits(reqs, v).collect())
     # A reversed or unreadable range falls back to the request's own day.
     assert got == [(1, 1), (2, 1), (2, 2), (3, 2), (4, 1)]
+
+
+def test_blockwise_numbering_matches_a_plain_running_count(spark):
+    from pyspark.sql import functions as F
+
+    from fieldsales.operators.sequence import blockwise_row_number, blockwise_running_sum
+    rnd = random.Random(7)
+    # One partition ("hot") holds most rows, as a hot key would.
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice("abc"), i, rnd.randint(0, 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    block = F.floor(F.col("seq") / 7)
+    numbered = blockwise_row_number(df, ["k"], ["seq"], block)
+    summed = blockwise_running_sum(numbered, ["k"], ["seq"], block, F.col("v"), "before", inclusive=False)
+    got = {(r.k, r.seq): (r.row_pos, r.before) for r in summed.collect()}
+    want, count, total = {}, Counter(), Counter()
+    for k, seq, v in sorted(rows, key=lambda r: r[1]):
+        count[k] += 1
+        want[(k, seq)] = (count[k], total[k])
+        total[k] += v
+    assert got == want
