@@ -74,8 +74,8 @@ def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame) -> DataF
     matched = match.match_fallback(visits, orders, grain="rep")
     called = calls.called_orders(visits, orders)
     # The ledger and its lines each feed two steps below; write them once.
-    entries = materialize(ledger.customer_ledger(matched, called, orders))
-    entry_items = materialize(detail.join_order_items(entries, items, orders))
+    entries = materialize(ledger.customer_ledger(matched, called, orders), "ledger")
+    entry_items = materialize(detail.join_order_items(entries, items, orders), "ledger_lines")
     offsets = detail.report_row_offsets(ledger.customer_position(entries), entry_items)
     return detail.report_rows(offsets, entry_items)
 

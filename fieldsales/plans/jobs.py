@@ -151,7 +151,7 @@ class Ledger(Day):
     """The keyed match plus everything the per-rep detail listing is built from.
 
     With ``shared=True`` the ledger and its joined order lines are written
-    once to the checkpoint folder, because the detail listing reads each of
+    once to the checkpoint folder as Parquet tables, because the detail listing reads each of
     them along two paths (block offsets and printed rows) that would
     otherwise recompute the match, the ledger and the document scan twice.
     """
@@ -160,17 +160,15 @@ class Ledger(Day):
         super().__init__(spark, data_dir, **inputs)
         self.shared = shared
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        if not self.shared:
-            return df
-        return materialize(df)
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.shared else df
 
     def roster(self) -> DataFrame:
         return self._once("roster", lambda: calls.rep_roster(self.matched("rep"), self.called()))
 
     def entries(self) -> DataFrame:
         return self._once("entries", lambda: self._shared(ledger.customer_ledger(
-            self.matched("rep"), self.called(), self.orders)))
+            self.matched("rep"), self.called(), self.orders), "ledger"))
 
     def positions(self) -> DataFrame:
         return self._once("positions", lambda: ledger.customer_position(self.entries()))
@@ -180,7 +178,7 @@ class Ledger(Day):
 
     def entry_items(self) -> DataFrame:
         return self._once("entry_items", lambda: self._shared(
-            detail.join_order_items(self.entries(), self.items(), self.orders)))
+            detail.join_order_items(self.entries(), self.items(), self.orders), "ledger_lines"))
 
     def offsets(self) -> DataFrame:
         return self._once("offsets", lambda: detail.report_row_offsets(self.positions(), self.entry_items()))

@@ -67,12 +67,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and continue from it.
 
-    Used where one intermediate result feeds several later steps: the plan
-    after it stays small and the result is not recomputed.
+    Used where one intermediate result feeds several later steps: it is
+    computed once (a reliable ``checkpoint()`` would compute it twice unless
+    cached), the plan after it stays small, later steps read only the
+    columns they need, and the written copy survives lost executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
