@@ -69,10 +69,15 @@ def read_rep_rows(spark: SparkSession, path: str) -> DataFrame:
         "rep_key", F.coalesce(F.col("rep_key"), F.lit("")))
 
 
-def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every roster rep's detail listing for the days present in the inputs."""
-    matched = match.match_fallback(visits, orders, grain="rep")
-    called = calls.called_orders(visits, orders)
+def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame, matched: DataFrame | None = None,
+                called: DataFrame | None = None) -> DataFrame:
+    """Every roster rep's detail listing for the days present in the inputs.
+
+    ``matched`` (rep grain) and ``called`` may be passed when the caller
+    already built them for the summary.
+    """
+    matched = matched if matched is not None else match.match_fallback(visits, orders, grain="rep")
+    called = called if called is not None else calls.called_orders(visits, orders)
     # The ledger and its lines each feed two steps below; write them once.
     entries = materialize(ledger.customer_ledger(matched, called, orders), "ledger")
     entry_items = materialize(detail.join_order_items(entries, items, orders), "ledger_lines")
