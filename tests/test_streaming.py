@@ -8,6 +8,7 @@ checkpoint, as a restarted job would.
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from fieldsales.operators import clean
 from fieldsales.plans.daily import SUMMARY_COLUMNS, read_summary_table
@@ -108,3 +109,40 @@ def test_write_days_replaces_only_the_listed_days(spark, tmp_path):
     empty_day = spark.createDataFrame([(DAY,)], "report_date date")
     write_days(df.where("false"), path, empty_day)
     assert [(r.report_date, r.order_id) for r in spark.read.parquet(path).collect()] == [(DAY2, 2)]
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a job stopped after writing its last batch but before recording it."""
+    commits = sorted((p for p in (Path(checkpoint) / "commits").iterdir() if p.name.isdigit()),
+                     key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    checksum = last.with_name(f".{last.name}.crc")
+    if checksum.exists():
+        checksum.unlink()
+
+
+def test_replayed_batch_is_not_written_twice(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "orders"), str(tmp_path / "ck")
+    rows = [order(i) for i in range(1, 6)]
+    land(spark, "order_feed", rows, f"{landing}/a")
+    ingest.ingest_orders(spark, landing, out, ck)
+    _forget_last_commit(ck)
+    ingest.ingest_orders(spark, landing, out, ck)
+    assert sorted(r.order_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_replayed_refresh_batch_leaves_the_same_summary(spark, tmp_path):
+    o_land, v_land = str(tmp_path / "orders"), str(tmp_path / "visits")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    orders = [order(1, rep="Ana", name="Shop A", balance="40.00"), order(2, rep="Ben", name="Shop B")]
+    visits = [visit(1, rep="Ana", name="Shop A")]
+    land(spark, "order_feed", orders, f"{o_land}/a")
+    land(spark, "visit_feed", visits, f"{v_land}/a")
+    refresh.refresh_daily_summary(spark, o_land, v_land, out, ck)
+    before = rows_of(read_summary_table(spark, f"{out}/summary"))
+    _forget_last_commit(ck)
+    refresh.refresh_daily_summary(spark, o_land, v_land, out, ck)
+    assert rows_of(read_summary_table(spark, f"{out}/summary")) == before
+    want = refresh.summary_of_days(feed(spark, "order_feed", orders), feed(spark, "visit_feed", visits))
+    assert before == rows_of(want)
