@@ -215,3 +215,32 @@ def test_blockwise_numbering_matches_a_plain_running_count(spark):
         want[(k, seq)] = (count[k], total[k])
         total[k] += v
     assert got == want
+
+
+def test_connected_labels_match_union_find(spark):
+    from fieldsales.operators.identity import connected_labels
+    rnd = random.Random(11)
+    # A long chain (many hops) plus random links and a lone node.
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(40)]
+    edges += [(f"m{rnd.randint(0, 30)}", f"m{rnd.randint(0, 30)}") for _ in range(25)] + [("solo", None)]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.group_id for r in connected_labels(df).collect()}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        find(a)
+        if b is not None:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for node in parent:
+        members.setdefault(find(node), []).append(node)
+    want = {node: min(group) for group in members.values() for node in group}
+    assert got == want
