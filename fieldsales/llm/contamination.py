@@ -153,3 +153,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
         find = _searcher(spark.sparkContext.broadcast(build_tables(block, window)))
         out = out.withColumn(result, find(F.col(text).cast("binary"), F.col(result)))
     return out.withColumn(into, F.col(result)).drop(result)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+    """Documents in which no benchmark text occurs."""
+    leak = free_name("leak", docs)
+    return (find_benchmark_text(docs, benchmark, text, into=leak, **options)
+            .where(F.col(leak)["n_hit"] == 0).drop(leak))

@@ -8,10 +8,10 @@ embedding).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, mixing, sharding, simhash
+from fieldsales.llm import contamination, mixing, sharding, simhash, toxicity
 from fieldsales.session import materialize
 
 # Weights dealt to the sources in name order, again and again.
@@ -63,3 +63,16 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                                      F.lit("bytes").alias("law"), "shard"), "shards")
     return sharding.number_slots(rows).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def held_out() -> Column:
+    """The third of all documents, by the checksum of the id, whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, from a classifier trained on the labels of two thirds of the ids."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
+    return (toxicity.score(docs, model, into="score")
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))

@@ -108,12 +108,13 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                      max_bits: int = 3) -> DataFrame:
     """Keep one row of every group of near copies: the one with the smallest id (null ids last)."""
-    fp, root = free_name("fp", docs), free_name("root", docs)
+    fp, key = free_name("fp", docs), free_name("same_row", docs)
     marked = materialize(docs.withColumn(fp, fingerprints(F.col(text), shingle)), "simhash-docs")
     prints = marked.select(F.col(doc_id).alias("doc_id"), F.col(fp).alias("fp"))
     groups = group_near_copies(prints, "doc_id", max_bits)
-    # The row to keep is named by id and fingerprint; rows equal in both are one document.
+    # The row to keep is named by fingerprint and id; rows equal in both are one document.
+    # As fields of one struct, null ids are equal too.
     keep = (prints.join(groups, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min("fp").alias("keep_fp"), F.first("doc_id").alias("keep_id")).drop("root"))
-    chosen = marked.join(keep, (F.col(fp) == F.col("keep_fp")) & F.col(doc_id).eqNullSafe(F.col("keep_id")), "left_semi")
-    return chosen.dropDuplicates([fp, doc_id]).drop(fp, root)
+            .groupBy("root").agg(F.min(F.struct("fp", "doc_id")).alias("keep")).select("keep"))
+    chosen = marked.withColumn(key, F.struct(F.col(fp).alias("fp"), F.col(doc_id).alias("doc_id")))
+    return (chosen.join(keep, F.col(key) == F.col("keep"), "left_semi").dropDuplicates([key]).drop(fp, key))
