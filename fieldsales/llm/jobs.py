@@ -8,16 +8,26 @@ embedding).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, mixing, sharding, simhash, toxicity
-from fieldsales.session import materialize
+from fieldsales.llm import contamination, mixing, records, sharding, simhash, tokencount, toxicity
+from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+# Texts with more tokens than this do not fit the model's context.
+CONTEXT_TOKENS = 2048
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -76,3 +86,19 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
     return (toxicity.score(docs, model, into="score")
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return (docs.select("doc_id", (sharding.text_size(F.col("text")) - 1).alias("n_bytes"),
+                        tokencount.token_count(spark, F.col("text"), tokenizer_file()).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token records, read them back, and list where each document's ids start."""
+    folder = new_work_dir(spark, "token-records")
+    records.write_records(corpus_table(spark, data_dir, "documents"), f"{folder}/data", tokenizer_file(), end_id=2)
+    return (records.index_records(spark, f"{folder}/data", folder)
+            .select("doc_id", "start", "n_tokens", "ids_crc32"))
