@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, mixing, records, sharding, simhash, tokencount, toxicity
+from fieldsales.llm import contamination, embeddings, mixing, records, sharding, simhash, tokencount, toxicity
 from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
@@ -102,3 +102,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write_records(corpus_table(spark, data_dir, "documents"), f"{folder}/data", tokenizer_file(), end_id=2)
     return (records.index_records(spark, f"{folder}/data", folder)
             .select("doc_id", "start", "n_tokens", "ids_crc32"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and choice of one representative for all embeddings."""
+    return embeddings.link_near_vectors(corpus_table(spark, data_dir, "embeddings"))
