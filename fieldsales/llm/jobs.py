@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, embeddings, mixing, records, sharding, simhash, tokencount, toxicity
+from fieldsales.llm import contamination, embeddings, mixing, records, sharding, simhash, substrings, tokencount, toxicity
 from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
@@ -107,3 +107,11 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, component and choice of one representative for all embeddings."""
     return embeddings.link_near_vectors(corpus_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses because an earlier document has the passage, and a digest of what is left."""
+    left = F.col("unrepeated")
+    return (substrings.remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", left["n_words"].alias("n_words"), left["n_removed"].alias("n_removed"),
+                    F.sha2(left["text"], 256).alias("kept_sha256")))
