@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, embeddings, mixing, records, sharding, simhash, substrings, tokencount, toxicity
+from fieldsales.llm import contamination, embeddings, mixing, quality, records, sharding, simhash, substrings, tokencount, toxicity
 from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
@@ -115,3 +115,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (substrings.remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
             .select("doc_id", left["n_words"].alias("n_words"), left["n_removed"].alias("n_removed"),
                     F.sha2(left["text"], 256).alias("kept_sha256")))
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, from two classifiers co-trained on the labels of two thirds of the ids."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = quality.train(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
+    return (quality.score(docs, model, into="score")
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
