@@ -27,38 +27,49 @@ def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def find_places(names: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Places in the sorted ``names`` of those features that it holds."""
+    if not len(names):
+        return np.array([], np.int32)
+    at = np.minimum(np.searchsorted(names, features), len(names) - 1)
+    return at[names[at] == features].astype(np.int32)
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, min_rows: int = 4, **options) -> Model:
+    """Fit a model to 0/1 labels on the features that at least ``min_rows`` rows have."""
+    names, seen = np.unique(np.concatenate([*rows, np.array([], np.uint64)]), return_counts=True)
+    names = names[seen >= min_rows]
+    return fit_places(names, [find_places(names, r) for r in rows], labels, **options)
+
+
 def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and features of all entries."""
+    """Row numbers and places of all entries."""
     return (np.repeat(np.arange(len(rows)), [len(r) for r in rows]),
-            np.concatenate([*rows, np.array([], np.uint64)]).astype(np.uint64))
+            np.concatenate([*rows, np.array([], np.int32)]))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]] = (),
-        keep_equal: float = 1.0, only_adds: bool = False, min_rows: int = 4, epochs: int = 12,
-        rate: float = 0.3, sparse: float = 2e-4, seed: int = 5) -> Model:
-    """Fit a model to 0/1 labels.  With ``only_adds``, no feature speaks against label 1.
+def fit_places(names: np.ndarray, rows: list[np.ndarray], labels: np.ndarray,
+               changes: list[tuple[np.ndarray, np.ndarray]] = (), keep_equal: float = 1.0, only_adds: bool = False,
+               epochs: int = 12, rate: float = 0.3, sparse: float = 2e-4, seed: int = 5) -> Model:
+    """Fit a model to rows that list the places of their features in ``names``.
 
-    ``changes`` holds (features lost, features gained) of rows rewritten in a way
-    that must not matter; ``keep_equal`` weighs the squared change of their scores.
-    With labels of one kind only, every score is that label's share.
+    ``changes`` holds (places lost, places gained) of rows rewritten in a way that
+    must not matter; ``keep_equal`` weighs the squared change of their scores.
+    With ``only_adds``, no feature speaks against label 1.  With labels of one
+    kind only, every score is that label's share.
     """
     labels = np.asarray(labels, float)
     if not 0 < labels.sum() < len(labels):
         return Model(bias=8.0 if len(labels) and labels.all() else -8.0)
-    row, feature = _flat(rows)
-    names, column, seen = np.unique(feature, return_inverse=True, return_counts=True)
-    known = seen >= min_rows
-    place = np.cumsum(known) - 1
-    row, column, names = row[known[column]], place[column[known[column]]], names[known]
-    change_row, change_column, sign = _changes(changes, names)
+    lost, gained = (_flat([c[i] for c in changes]) for i in (0, 1))
+    change_row, change_column = np.concatenate([lost[0], gained[0]]).astype(int), np.concatenate([lost[1], gained[1]])
+    sign = np.repeat([-1.0, 1.0], [len(lost[0]), len(gained[0])])
 
     rng, n = np.random.default_rng(seed), len(names)
     weights, bias, past, past_bias = np.zeros(n), 0.0, np.full(n, 1e-8), 1e-8
-    starts = np.searchsorted(row, np.arange(len(labels) + 1))
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 256)):
-            picks = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in batch])
-            within, at = np.repeat(np.arange(len(batch)), starts[batch + 1] - starts[batch]), column[picks]
+            within, at = _flat([rows[i] for i in batch])
             error = sigmoid(bias + np.bincount(within, weights[at], len(batch))) - labels[batch]
             slope = np.bincount(at, error[within], n) / len(batch)
             if len(change_row):
@@ -76,15 +87,6 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarr
     return Model(float(bias), dict(zip(names[used].tolist(), weights[used].tolist())))
 
 
-def _changes(changes, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lost, gained = (_flat([c[i] for c in changes]) for i in (0, 1))
-    rows, features = np.concatenate([lost[0], gained[0]]).astype(int), np.concatenate([lost[1], gained[1]])
-    sign = np.repeat([-1.0, 1.0], [len(lost[0]), len(gained[0])])
-    at = np.searchsorted(names, features)
-    known = np.isin(features, names)
-    return rows[known], at[known], sign[known]
-
-
 class WordScores(dict):
     """Weight of each word: the sum over its features.  Words are worked out once and forgotten when too many."""
 

@@ -14,12 +14,13 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.llm.columns import free_name
 from fieldsales.llm.contamination import split_words
-from fieldsales.llm.linear import Model, WordScores, fit, hash_features, sigmoid
+from fieldsales.llm.linear import Model, WordScores, find_places, fit_places, hash_features, sigmoid
 from fieldsales.session import materialize
 
 # Terms for groups of people; a term may be swapped for any other of its line.
@@ -38,6 +39,9 @@ IDENTITY_TERMS = (
     ("frauen", "männer"), ("femmes", "hommes"), ("mujeres", "hombres"),
 )
 
+_SET_NAMES = ("features", "lost", "gained")
+_SETS = f"struct<{', '.join(f'{k}: array<bigint>' for k in _SET_NAMES)}>"
+
 _BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 
 
@@ -52,9 +56,7 @@ def _swaps(terms: Iterable[tuple[str, ...]]) -> dict[bytes, bytes]:
 
 def _features_of(swaps: dict[bytes, bytes]):
     """Feature hashes of a text, and those it loses and gains when its identity terms are swapped."""
-    kind = pa.struct([(k, pa.list_(pa.int64())) for k in ("features", "lost", "gained")])
-
-    @F.arrow_udf("struct<features: array<bigint>, lost: array<bigint>, gained: array<bigint>>")
+    @F.arrow_udf(_SETS)
     def of(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
@@ -62,20 +64,39 @@ def _features_of(swaps: dict[bytes, bytes]):
             other = {swaps.get(w, w) for w in words}
             sets = [{h for w in ws for h in hash_features(word_features(w))} for ws in (words, other - words, words - other)]
             rows.append({"features": _signed(sets[0]), "lost": _signed(sets[2]), "gained": _signed(sets[1])})
-        return pa.array(rows, kind)
+        return pa.array(rows, pa.struct([(k, pa.list_(pa.int64())) for k in _SET_NAMES]))
 
     return of.asNondeterministic()
 
 
+def _common_features(sample: DataFrame, min_rows: int) -> np.ndarray:
+    """Sorted features of at least ``min_rows`` sample rows."""
+    common = (sample.select(F.explode("f.features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= min_rows).select("feature").toArrow()["feature"].to_numpy())
+    return np.sort(common.view(np.uint64))
+
+
+def _places_in(names: Broadcast):
+    """Feature hashes as places in ``names``, which take half the room on their way to the driver."""
+    @F.arrow_udf(_SETS.replace("bigint", "int"))
+    def places(found: pa.Array) -> pa.Array:
+        of = lambda hashes: pa.array([find_places(names.value, x.values.to_numpy().view(np.uint64)) for x in hashes], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([of(found.field(k)) for k in _SET_NAMES], _SET_NAMES)
+
+    return places.asNondeterministic()
+
+
 def _signed(hashes: set[int]) -> np.ndarray:
     return np.sort(np.fromiter(hashes, np.uint64, len(hashes))).view(np.int64)
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-          sample_rows: int = 4000, keep_equal: float = 1.0, terms: Iterable[tuple[str, ...]] = IDENTITY_TERMS) -> Model:
+          sample_rows: int = 4000, keep_equal: float = 1.0, min_rows: int = 4,
+          terms: Iterable[tuple[str, ...]] = IDENTITY_TERMS) -> Model:
     """Fit the classifier to about ``sample_rows`` texts of each label, drawn by the hash of their id.
 
-    Rows of ``labels`` (``doc_id``, ``label``) with a null are ignored.
+    Features in fewer than ``min_rows`` of them are not learned.  Rows of ``labels``
+    (``doc_id``, ``label``) with a null are ignored.
     """
     labels = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).select(doc_id, F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -84,12 +105,13 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     for value, n in counts.items():
         share = F.when(F.col("label") == value, min(1.0, sample_rows / n)).otherwise(share)
     chosen = materialize(labels.where(draw < share), "labelled")
-    rows = (docs.select(doc_id, F.col(text).cast("binary").alias("body")).join(chosen, doc_id)
-            .select("label", _features_of(_swaps(terms))("body").alias("f")).toArrow())
-    unsigned = lambda name: [np.asarray(x.values, np.int64).view(np.uint64) for x in rows["f"].combine_chunks().field(name)]
-    changes = [c for c in zip(unsigned("lost"), unsigned("gained")) if len(c[0]) or len(c[1])] if rows.num_rows else []
-    return fit(unsigned("features") if rows.num_rows else [], rows["label"].to_numpy(), changes, keep_equal,
-               only_adds=True)
+    sample = materialize(docs.select(doc_id, F.col(text).cast("binary").alias("body")).join(chosen, doc_id)
+                         .select("label", _features_of(_swaps(terms))("body").alias("f")), "toxicity-sample")
+    names = _common_features(sample, min_rows)
+    rows = sample.select("label", _places_in(docs.sparkSession.sparkContext.broadcast(names))("f").alias("f")).toArrow()
+    features, lost, gained = ([x.values.to_numpy() for part in rows["f"].chunks for x in part.field(k)] for k in _SET_NAMES)
+    changes = [c for c in zip(lost, gained) if len(c[0]) or len(c[1])]
+    return fit_places(names, features, rows["label"].to_numpy(), changes, keep_equal, only_adds=True)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
