@@ -19,9 +19,10 @@ def _number_text(c) -> Column:
     return F.btrim(F.regexp_replace(_col(c), ",", ""), F.lit(WHITESPACE))
 
 
-def valid_number(c) -> Column:
-    """True when the text, commas removed and stripped, reads as a decimal number."""
-    return F.coalesce(_number_text(c).rlike(NUMBER_PATTERN), F.lit(False))
+def valid_number(c, precision: int = 18, scale: int = 2) -> Column:
+    """True when the text, commas removed and stripped, reads as a decimal number that fits the type."""
+    text = _number_text(c)
+    return F.coalesce(text.rlike(NUMBER_PATTERN) & text.try_cast(f"decimal({precision},{scale})").isNotNull(), F.lit(False))
 
 
 def parse_decimal(c, precision: int = 18, scale: int = 2) -> Column:

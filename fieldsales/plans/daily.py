@@ -100,7 +100,7 @@ def digest_from_saved_summary(spark: SparkSession, summary_path: str, requests_d
     """The mailing step alone: read a stored summary, total the KPIs and write one digest per day."""
     stored = read_summary_table(spark, summary_path)
     docs = digest_documents(stored, requests_df)
-    write_documents(docs, digest_path, "html")
+    write_documents(docs, digest_path, "html", requests_df)
     return docs
 
 
@@ -125,8 +125,8 @@ def run_daily_report(order_feed: DataFrame, visit_feed: DataFrame, order_details
             StorageLevel.MEMORY_AND_DISK)
         stored = write_summary_table(summary_df, f"{out_dir}/summary", days)
         write_rep_rows(detail_rows(visits, orders, scans.document_lines(docs)), f"{out_dir}/rep_rows", days)
-        write_documents(render.render_text(summary_df), f"{out_dir}/text", "document")
-        write_documents(digest_documents(summary_df, requests_df), f"{out_dir}/digest", "html")
+        write_documents(render.render_text(summary_df), f"{out_dir}/text", "document", days)
+        write_documents(digest_documents(summary_df, requests_df), f"{out_dir}/digest", "html", days)
         write_days(scans.document_rejects(docs), f"{out_dir}/quarantine", days)
         summary_df.unpersist()
     finally:

@@ -18,6 +18,7 @@ from fieldsales.plans import daily
 from fieldsales.session import materialize, new_work_dir
 from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table, spread_for_parsing
+from fieldsales.sources.sinks import write_documents
 
 SUMMARY_OUT = ["report_date", "salesperson", "customers_visited", "order_value_from_visits",
                "customers_called", "order_value_from_calls"]
@@ -228,11 +229,17 @@ def customer_position(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- order lines and detail rows
 
 def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items(spark, data_dir).select(*scans.ITEM_COLUMNS)
+    """Store the lines of readable documents by day, and the unreadable documents beside them; returns the lines read back."""
+    out = new_work_dir(spark, "order_lines")
+    documents = materialize(scans.classify_documents(spread_for_parsing(landed(spark, data_dir, "order_details"))), "documents")
+    scans.write_typed(scans.document_rejects(documents), f"{out}/quarantine", scans.REJECT_COLUMNS)
+    return scans.write_typed(scans.document_lines(documents), f"{out}/lines", scans.ITEM_COLUMNS)
 
 
 def scan_items_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scans.scan_items_tolerant(landed(spark, data_dir, "order_details")).select(*scans.REJECT_COLUMNS)
+    """Store the unreadable documents by day; returns them read back."""
+    rejects = scans.scan_items_tolerant(landed(spark, data_dir, "order_details"))
+    return scans.write_typed(rejects, new_work_dir(spark, "quarantine"), scans.REJECT_COLUMNS)
 
 
 def project_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +278,10 @@ def render_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     requests_df = landed(spark, data_dir, "report_requests")
     s = rep_summary(spark, data_dir)
     tables = render.render_html_table(s, requests_df.select("report_date"))
-    return render.render_digest(summary.kpi_totals(s), tables, requests_df).select(
-        "report_date", "day_label", "customers_text", "currency", "revenue_text", "html")
+    digests = materialize(render.render_digest(summary.kpi_totals(s), tables, requests_df).select(
+        "report_date", "day_label", "customers_text", "currency", "revenue_text", "html"), "digests")
+    write_documents(digests, new_work_dir(spark, "digest_pages"), "html")
+    return digests
 
 
 def report_date_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,24 +58,6 @@ def typed_visits(visit_feed: DataFrame) -> DataFrame:
     return visit_layout(visit_feed).distinct()
 
 
-def readable_json_object(body) -> F.Column:
-    """True when the text parses as a JSON object (cut-off JSON and HTML pages do not)."""
-    body = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(body)
-    return F.coalesce(parsed.isNotNull() & body.rlike(r"^\s*\{"), F.lit(False))
-
-
-def classify_documents(order_details: DataFrame) -> DataFrame:
-    """Landed detail documents with a ``readable`` flag; copies are not yet collapsed.
-
-    Documents are parsed where they are read, and only the parsed lines (or
-    the reject rows) are shuffled to collapse landed copies, so raw bodies
-    never cross the network.
-    """
-    return (order_details.select("report_date", "order_id", "fetched_at", "body")
-            .withColumn("readable", readable_json_object("body")))
-
-
 def _detail_entries_udf():
     """Build the line extractor from nested functions only.
 
@@ -97,26 +79,40 @@ def _detail_entries_udf():
             return None
         try:
             doc = json.loads(body, parse_float=str, parse_int=str)
-        except ValueError:
+        except (ValueError, RecursionError):
             return None
-        entries = doc.get("entries") if isinstance(doc, dict) else None
-        if not isinstance(entries, list):
+        if not isinstance(doc, dict):
             return None
+        entries = doc.get("entries")
+        if not isinstance(entries, list):
+            return []
         return [{f: as_text(e.get(f)) if isinstance(e, dict) else None for f in fields} for e in entries]
 
     def extract(bodies: pd.Series) -> pd.Series:
         return bodies.map(entries_of)
 
-    return F.pandas_udf(extract, ArrayType(schemas.DETAIL_ENTRY))
+    # Filters on the result must not parse the documents a second time.
+    return F.pandas_udf(extract, ArrayType(schemas.DETAIL_ENTRY)).asNondeterministic()
 
 
-# The ``entries`` array of each document, every field as text with numbers
+# Null for a text that is no JSON object.  Otherwise the ``entries`` array of each document, every field as text with numbers
 # exactly as written.  Spark's JSON readers render numbers through a double
 # (5.50 becomes 5.5, 1e5 becomes 100000.0), so this one step runs in Python
-# over Arrow batches; it only sees documents already found readable.
+# over Arrow batches.
 detail_entries = _detail_entries_udf()
 
 
+def classify_documents(order_details: DataFrame) -> DataFrame:
+    """Landed detail documents parsed once: their ``entries``, a ``readable`` flag and ``body_length``.
+
+    Copies are not yet collapsed.  Documents are parsed where they are read, and
+    raw bodies never cross the network.
+    """
+    return (order_details.select("report_date", "order_id", "fetched_at", F.length("body").cast("int").alias("body_length"),
+                                 detail_entries("body").alias("entries"))
+            .withColumn("readable", F.col("entries").isNotNull()))
+
+
 def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """One row per element of a readable document's ``entries`` array, numbered from 1.
 
@@ -125,10 +121,7 @@ def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFr
     gives no rows.  Copies of a document give identical lines, which collapse
     unless ``collapse_copies`` is off (a stream that already dropped copies).
     """
-    parsed = documents.where("readable").select(
-        "report_date", "order_id", "fetched_at",
-        detail_entries("body").alias("entries"))
-    lines = (parsed.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
+    lines = (documents.where("readable").select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
              .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
                      F.col("e.product_id").alias("product_id"),
                      F.col("e.product_desc").alias("product_desc"),
@@ -140,8 +133,7 @@ def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFr
 def document_rejects(documents: DataFrame, collapse_copies: bool = True) -> DataFrame:
     """Documents that do not parse as a JSON object, with their length in characters; copies collapse."""
     rejects = (documents.where(~F.col("readable"))
-               .select("report_date", "order_id", "fetched_at",
-                       F.length("body").cast("int").alias("body_length")))
+               .select("report_date", "order_id", "fetched_at", "body_length"))
     return rejects.distinct() if collapse_copies else rejects
 
 
@@ -157,8 +149,8 @@ def scan_items_tolerant(order_details: DataFrame) -> DataFrame:
 
 def write_typed(df: DataFrame, path: str, columns) -> DataFrame:
     """Write a typed landed table partitioned by day (replacing those days) and read it back."""
-    from fieldsales.sources.sinks import write_days
+    from fieldsales.sources.sinks import read_partitioned, write_days
 
-    write_days(df.select(*columns), path)
-    spark = df.sparkSession
-    return spark.read.parquet(path).select(*columns)
+    typed = df.select(*columns)
+    write_days(typed, path)
+    return read_partitioned(df.sparkSession, path, typed.schema)

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsales.sources import scans
-from fieldsales.streaming.landing import (DEFAULT_DELAY, EVENT_TIME, drop_repeated_landings, read_landing_stream,
-                                          run, start_options)
+from fieldsales.streaming.landing import drop_repeated_landings, read_landing_stream, run, start_options
 
 
 def _append_by_day(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
@@ -26,7 +25,7 @@ def _append_by_day(stream: DataFrame, out_dir: str, checkpoint_dir: str, availab
 
 
 def ingest_orders(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                  delay: str = DEFAULT_DELAY, available_now: bool = True, interval: str = "1 minute",
+                  available_now: bool = True, interval: str = "1 minute",
                   max_files_per_trigger: int | None = None):
     """Append each landed order once to the typed order table under ``out_dir``.
 
@@ -34,25 +33,25 @@ def ingest_orders(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     trigger the call returns once every landed file is ingested.
     """
     landed = read_landing_stream(spark, landing_dir, "order_feed", max_files_per_trigger)
-    typed = scans.order_layout(drop_repeated_landings(landed, "id", "landed_at", delay).drop(EVENT_TIME))
+    typed = scans.order_layout(drop_repeated_landings(landed, "id", "landed_at"))
     query = _append_by_day(typed.select(*scans.ORDER_COLUMNS), out_dir, checkpoint_dir, available_now,
                            interval, "ingest_orders")
     return run(query) if available_now else query
 
 
 def ingest_visits(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                  delay: str = DEFAULT_DELAY, available_now: bool = True, interval: str = "1 minute",
+                  available_now: bool = True, interval: str = "1 minute",
                   max_files_per_trigger: int | None = None):
     """Append each landed timesheet entry once to the typed visit table under ``out_dir``."""
     landed = read_landing_stream(spark, landing_dir, "visit_feed", max_files_per_trigger)
-    typed = scans.visit_layout(drop_repeated_landings(landed, "timesheet_id", "landed_at", delay).drop(EVENT_TIME))
+    typed = scans.visit_layout(drop_repeated_landings(landed, "timesheet_id", "landed_at"))
     query = _append_by_day(typed.select(*scans.VISIT_COLUMNS), out_dir, checkpoint_dir, available_now,
                            interval, "ingest_visits")
     return run(query) if available_now else query
 
 
 def ingest_details(spark: SparkSession, landing_dir: str, lines_dir: str, quarantine_dir: str,
-                   checkpoint_dir: str, delay: str = DEFAULT_DELAY, available_now: bool = True,
+                   checkpoint_dir: str, available_now: bool = True,
                    interval: str = "1 minute", max_files_per_trigger: int | None = None):
     """Parse fetched order-detail documents as they arrive.
 
@@ -63,7 +62,7 @@ def ingest_details(spark: SparkSession, landing_dir: str, lines_dir: str, quaran
     """
     def documents():
         landed = read_landing_stream(spark, landing_dir, "order_details", max_files_per_trigger)
-        unique = drop_repeated_landings(landed, "order_id", "fetched_at", delay).drop(EVENT_TIME)
+        unique = drop_repeated_landings(landed, "order_id", "fetched_at")
         return scans.classify_documents(unique)
 
     lines = scans.document_lines(documents(), collapse_copies=False).select(*scans.ITEM_COLUMNS)

@@ -6,8 +6,8 @@ runs in update mode: each batch emits the groups whose counts changed, and a
 batch writer stores them in a folder partitioned by batch id, overwriting
 only its own batch's partition, so a batch replayed after a failure writes
 the same rows again instead of adding to them.  The report reads the latest
-count of every group and rolls the report days up per hour.  The watermark
-on the landing time lets Spark drop the state of hours that are closed.
+count of every group and rolls the report days up per hour.  No hour is ever
+closed, so records count whenever they arrive.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldsales.sources.sinks import read_partitioned
-from fieldsales.streaming.landing import (DEFAULT_DELAY, EVENT_TIME, drop_repeated_landings, read_landing_stream,
-                                          run, start_options)
+from fieldsales.streaming.landing import drop_repeated_landings, read_landing_stream, run, start_options
 
 # Landed table -> its record key.
 FEED_KEYS = {"order_feed": "id", "visit_feed": "timesheet_id"}
@@ -30,7 +29,7 @@ COUNTS_SCHEMA = StructType([
 ])
 
 
-def hourly_landing_counts(spark: SparkSession, landing_dirs: dict[str, str], delay: str = DEFAULT_DELAY,
+def hourly_landing_counts(spark: SparkSession, landing_dirs: dict[str, str],
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming counts of first landings per source, landing hour and report day.
 
@@ -44,14 +43,14 @@ def hourly_landing_counts(spark: SparkSession, landing_dirs: dict[str, str], del
     landed = feeds[0]
     for feed in feeds[1:]:
         landed = landed.unionByName(feed)
-    first = drop_repeated_landings(landed, ["source", "record_key"], "landed_at", delay)
-    return (first.groupBy("source", F.window(EVENT_TIME, "1 hour").alias("hour"), "report_date")
+    first = drop_repeated_landings(landed, ["source", "record_key"], "landed_at")
+    return (first.groupBy("source", F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("window_start"), "report_date")
             .agg(F.count("*").alias("records")))
 
 
 def _store_batch(counts_dir: str):
     def store(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("source", F.col("hour.start").cast("timestamp_ntz").alias("window_start"), "report_date",
+        (batch.select("source", "window_start", "report_date",
                       "records", F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(counts_dir))
@@ -59,10 +58,10 @@ def _store_batch(counts_dir: str):
 
 
 def track_landing_throughput(spark: SparkSession, landing_dirs: dict[str, str], counts_dir: str,
-                             checkpoint_dir: str, delay: str = DEFAULT_DELAY, available_now: bool = True,
+                             checkpoint_dir: str, available_now: bool = True,
                              interval: str = "1 minute", max_files_per_trigger: int | None = None):
     """Run the counting stream, storing changed group counts under ``counts_dir``."""
-    counts = hourly_landing_counts(spark, landing_dirs, delay, max_files_per_trigger)
+    counts = hourly_landing_counts(spark, landing_dirs, max_files_per_trigger)
     writer = counts.writeStream.outputMode("update").queryName("landing_throughput").foreachBatch(
         _store_batch(counts_dir))
     query = start_options(writer, checkpoint_dir, available_now, interval).start()

@@ -244,3 +244,13 @@ def test_connected_labels_match_union_find(spark):
         members.setdefault(find(node), []).append(node)
     want = {node: min(group) for group in members.values() for node in group}
     assert got == want
+
+
+def test_every_document_gives_lines_or_a_reject(spark):
+    # Made-up replies, some of them damaged on purpose.
+    good = ['{"entries": [{"sold_qty": 1.50}], "entries": [{"sold_qty": 2.50}]}', ' {"entries": [{"sold_qty": 1e5}]}']
+    bad = ['{"entries": [{"sold_qty": 1}]} and more', '{"entries": [{"sold', "<html></html>", "[1]", "", None, "[" * 100_000]
+    docs = feed(spark, "order_details", [{"order_id": i, "report_date": DAY, "fetched_at": None, "body": b} for i, b in enumerate(good + bad)])
+    parsed = scans.classify_documents(docs)
+    assert sorted((r.order_id, r.sold_qty) for r in scans.document_lines(parsed).collect()) == [(0, "2.50"), (1, "1e5")]
+    assert sorted(r.order_id for r in scans.document_rejects(parsed).collect()) == list(range(2, 9))

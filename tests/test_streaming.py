@@ -11,9 +11,9 @@ from collections import Counter
 from pathlib import Path
 
 from fieldsales.operators import clean
-from fieldsales.plans.daily import SUMMARY_COLUMNS, read_summary_table
+from fieldsales.plans.daily import SUMMARY_COLUMNS, read_summary_table, write_rep_rows
 from fieldsales.sources import scans
-from fieldsales.sources.sinks import write_days
+from fieldsales.sources.sinks import write_days, write_documents
 from fieldsales.streaming import ingest, refresh, throughput
 from tests.test_operators import DAY, DAY2, feed, order, visit
 
@@ -146,3 +146,46 @@ def test_replayed_refresh_batch_leaves_the_same_summary(spark, tmp_path):
     assert rows_of(read_summary_table(spark, f"{out}/summary")) == before
     want = refresh.summary_of_days(feed(spark, "order_feed", orders), feed(spark, "visit_feed", visits))
     assert before == rows_of(want)
+
+
+def test_no_record_is_lost_when_one_feed_lags(spark, tmp_path):
+    o_land, v_land = str(tmp_path / "orders"), str(tmp_path / "visits")
+    orders = [order(i, rep="Ana", name=f"Shop {i}", code=f"C{i}", balance="20.00") for i in range(1, 4)]
+    visits = [visit(i, rep="Ana", name=f"Shop {i}", code=f"C{i}") for i in range(1, 4)]
+    for i, (o, v) in enumerate(zip(orders, visits)):
+        o["landed_at"] = dt.datetime(2026, 3, 2, 12 + i, 0)
+        v["landed_at"] = dt.datetime(2026, 2, 20 + i, 9, 30)  # days behind the orders
+    args = spark, {"order_feed": o_land, "visit_feed": v_land}, str(tmp_path / "counts"), str(tmp_path / "ck-counts")
+    land(spark, "order_feed", orders, f"{o_land}/a")
+    land(spark, "visit_feed", visits[:1], f"{v_land}/a")
+    for later in (visits[1:2], visits[2:]):  # each call is a restarted job
+        refresh.refresh_daily_summary(spark, o_land, v_land, str(tmp_path / "out"), str(tmp_path / "ck"))
+        throughput.track_landing_throughput(*args)
+        ingest.ingest_visits(spark, v_land, str(tmp_path / "visits-table"), str(tmp_path / "ck-visits"))
+        land(spark, "visit_feed", later, f"{v_land}/{later[0]['timesheet_id']}")
+    refresh.refresh_daily_summary(spark, o_land, v_land, str(tmp_path / "out"), str(tmp_path / "ck"))
+    throughput.track_landing_throughput(*args)
+    ingest.ingest_visits(spark, v_land, str(tmp_path / "visits-table"), str(tmp_path / "ck-visits"))
+    (row,) = read_summary_table(spark, str(tmp_path / "out/summary")).collect()
+    assert (row.customers_visited, row.order_value_from_visits, row.customers_called) == (3, 60, 0)
+    assert throughput.landing_throughput(spark, args[2]).where("source = 'visit_feed'").count() == 3
+    assert sorted(r.visit_id for r in spark.read.parquet(str(tmp_path / "visits-table")).collect()) == [1, 2, 3]
+
+
+def test_rewritten_day_keeps_nothing_of_reps_who_left(spark, tmp_path):
+    path, days = str(tmp_path / "rows"), spark.createDataFrame([(DAY,), (DAY2,)], "report_date date")
+    schema = ("report_date date, salesperson string, row_idx int, row_kind string, cell_1 string, cell_2 string, "
+              "quantity decimal(18,4), unit_cost decimal(18,4), line_value string")
+    rows = lambda *reps: spark.createDataFrame([(d, r, i, "k", "", "", None, None, None) for d, r in reps for i in (0, 1, 2)], schema)
+    kept = lambda df: sorted({(r.report_date, r.salesperson) for r in df.collect()})
+    write_rep_rows(rows((DAY, "Ana"), (DAY, "Ben"), (DAY, ""), (DAY2, "Ana")), path, days)
+    again = write_rep_rows(rows((DAY, "Ana"), (DAY, "")), path, days)
+    assert kept(again) == [(DAY, ""), (DAY, "Ana")] and again.count() == 6
+
+
+def test_text_of_a_day_without_data_goes(spark, tmp_path):
+    path, days = str(tmp_path / "text"), spark.createDataFrame([(DAY,), (DAY2,)], "report_date date")
+    texts = spark.createDataFrame([(DAY, "one\ntwo"), (DAY2, "three")], "report_date date, document string")
+    write_documents(texts, path, "document", days)
+    write_documents(texts.where(texts.report_date == DAY), path, "document", days)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ["one", "two"]
