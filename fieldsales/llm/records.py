@@ -18,12 +18,16 @@ only when their task has succeeded, on any file system Spark can write.
 
 from __future__ import annotations
 
+import json
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,44 +63,66 @@ def unpack_record(data: memoryview, start: int) -> tuple[int | None, np.ndarray,
     return None if flags & _NO_ID else doc_id, ids, stop + 1
 
 
-class WordEncoder:
-    """Token ids of texts from the tokenizers library, each distinct word encoded once.
+class TextEncoder:
+    """Token ids of texts from the tokenizers library, each distinct piece of a word merged once.
 
-    For tokenizers that never join text across white space.  New words are
-    encoded together, kept apart by a special token.
+    For tokenizer files of byte-level pair encoding with a word-end mark, which
+    split normalized text by a pattern that never takes in white space.  Words of
+    Latin letters are lower-cased and split here, and the library merges the pieces
+    not met before.  It takes all other words whole.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000):
+    def __init__(self, definition: str, most_pieces: int = 1_000_000, slice_bytes: int = 16 << 20):
+        model = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
-        special = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
-        self._mark, self._mark_text = special[0], special[1].content
-        self._words: dict[bytes, bytes] = {}
-        self._most = most_words
+        splits = next(p for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self._split = regex.compile(splits["pattern"]["Regex"]).findall
+        end = model["model"]["end_of_word_suffix"]
+        self._last = np.zeros(self._tokenizer.get_vocab_size(), bool)  # by id: whether the token ends a piece
+        self._last[[n for token, n in model["model"]["vocab"].items() if token.endswith(end)]] = True
+        self._pieces: dict[str, bytes] = {}
+        self._most, self._slice = most_pieces, slice_bytes
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self._words) + len(words) > self._most:
-            self._words.clear()
-        plain = [w for w in words if b"<" not in w]
-        ids = self._ids(self._mark_text.join(w.decode("utf-8", "replace") for w in plain))
-        stops = [*np.nonzero(ids == self._mark)[0].tolist(), len(ids)]
-        start = 0
-        for word, stop in zip(plain, stops):
-            self._words[word] = ids[start:stop].tobytes()
-            start = stop + 1
-        for word in set(words).difference(plain):  # may hold a special token's text itself
-            self._words[word] = self._ids(word.decode("utf-8", "replace")).tobytes()
-
-    def encode(self, text: bytes | None) -> np.ndarray:
-        words = text.split() if text else []
-        parts = list(map(self._words.get, words))
-        if None in parts:
-            self._learn(list({w for w, p in zip(words, parts) if p is None}))
-            known = self._words
-            parts = [known[w] if w in known else self._ids(w.decode("utf-8", "replace")).tobytes() for w in words]
-        return np.frombuffer(b"".join(parts), "<u4")
+    def _learn(self, pieces: list[str]) -> None:
+        for at in range(0, len(pieces), 1000):
+            some = pieces[at:at + 1000]
+            ids = self._ids(" ".join(some))
+            stops = (np.flatnonzero(self._last[ids]) + 1).tolist()
+            data, start = ids.tobytes(), 0
+            for piece, stop in zip(some, stops, strict=True):
+                self._pieces[piece] = data[4 * start:4 * stop]
+                start = stop
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        if len(self._pieces) > self._most:
+            self._pieces.clear()
+        # Below U+0300 (first byte CC) letters have one composed form and one lower case, whatever stands
+        # beside them.  A word with "<" may hold a special token.
+        split = [self._split(w.decode().lower()) if w and max(w) < 0xCC and b"<" not in w else None for w in words]
+        self._learn(list({p for pieces in split if pieces for p in pieces}.difference(self._pieces)))
+        known = self._pieces
+        return [self._ids(w.decode("utf-8", "replace")).tobytes() if pieces is None else b"".join([known[p] for p in pieces])
+                for w, pieces in zip(words, split)]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text (strings or UTF-8 bytes); a null text has none."""
+        texts = pc.fill_null(texts.cast(pa.binary()), b"")
+        ends, start = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype="i8"), 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + self._slice, "right")))
+            words = pc.ascii_split_whitespace(texts[start:stop].view(pa.string()))
+            coded = words.flatten().dictionary_encode()
+            distinct = self._encode_words(coded.dictionary.view(pa.binary()).to_pylist())
+            ids = pa.array(distinct, pa.large_binary()).take(coded.indices)
+            sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4
+            bounds = np.concatenate([[0], np.cumsum(sizes, dtype="i8")])[words.offsets.to_numpy()]
+            flat = np.frombuffer(ids.buffers()[2] or b"", "<u4", int(bounds[-1]))
+            yield from (flat[a:b] for a, b in zip(bounds, bounds[1:]))
+            start = stop
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
@@ -111,14 +137,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = sc.broadcast(f.read())  # one file of fixed size
     last = np.array([] if end_id is None else [end_id], "<u4")
-    encoders: list[WordEncoder] = []
+    encoders: list[TextEncoder] = []
 
     @F.arrow_udf("binary")
     def record(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
         if not encoders:
-            encoders.append(WordEncoder(definition.value))
-        return pa.array([pack_record(d.as_py(), np.concatenate([encoders[0].encode(t.as_py()), last]))
-                         for d, t in zip(doc_ids, texts)], pa.binary())
+            encoders.append(TextEncoder(definition.value))
+        return pa.array([pack_record(d.as_py(), np.concatenate([ids, last])) for d, ids in zip(doc_ids, encoders[0].encode(texts))],
+                        pa.binary())
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
@@ -126,40 +152,49 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str
      .select(record.asNondeterministic()("doc_id", "text").cast("string").alias("value")).write.text(folder))
 
 
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int | None, np.ndarray]]:
+    """File, byte offset, document id and token ids of each record in batches of whole files."""
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            file, data, at = path.as_py(), memoryview(content.as_buffer()), 0
+            while at < len(data):
+                start = at
+                doc_id, ids, at = unpack_record(data, start)
+                yield file, start, doc_id, ids
+
+
+def _record_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read and check all records: file, byte_offset, doc_id, tokens (array of ids)."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                data, at = memoryview(content.as_buffer()), 0
-                while at < len(data):
-                    rows, size = [], 0
-                    while at < len(data) and size < 4 << 20:
-                        start = at
-                        doc_id, ids, at = unpack_record(data, start)
-                        rows.append((start, doc_id, ids))
-                        size += len(ids)
-                    offsets, ids, tokens = zip(*rows)
-                    yield pa.record_batch([pa.array([path.as_py()] * len(rows)), pa.array(offsets, pa.int64()), pa.array(ids, pa.int64()),
-                                           pa.array(tokens, pa.list_(pa.int64()))], ["file", "byte_offset", "doc_id", "tokens"])
-
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
-            .mapInArrow(parse, "file string, byte_offset long, doc_id long, tokens array<bigint>"))
+        records = _scan(batches)
+        while some := list(islice(records, 256)):
+            files, offsets, doc_ids, tokens = zip(*some)
+            yield pa.record_batch([pa.array(files), pa.array(offsets, pa.int64()), pa.array(doc_ids, pa.int64()),
+                                   pa.array(tokens, pa.list_(pa.int64()))], ["file", "byte_offset", "doc_id", "tokens"])
+
+    return _record_files(spark, folder).mapInArrow(parse, "file string, byte_offset long, doc_id long, tokens array<bigint>")
 
 
 def index_records(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
-    """Read all records once and store their index: file, byte_offset, doc_id, start, n_tokens, ids_crc32.
+    """Read and check all records once and store their index: file, byte_offset, doc_id, start, n_tokens, ids_crc32.
 
     ``start`` counts the ids of all records before.  ``ids_crc32`` is the CRC-32 of
     the ids as little-endian 32-bit numbers.
     """
-    @F.arrow_udf("bigint")
-    def checksum(tokens: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(t.values.to_numpy().astype("<u4").tobytes()) for t in tokens], pa.int64())
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((file, at, doc_id, len(ids), zlib.crc32(ids.tobytes())) for file, at, doc_id, ids in _scan(batches))
+        while some := list(islice(rows, 10_000)):
+            files, *numbers = zip(*some)
+            yield pa.record_batch([pa.array(files), *[pa.array(n, pa.int64()) for n in numbers]],
+                                  ["file", "byte_offset", "doc_id", "n_tokens", "ids_crc32"])
 
     path = f"{index_folder}/records"
-    (read_records(spark, folder).select("file", "byte_offset", "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                                        checksum("tokens").alias("ids_crc32")).write.parquet(path))
+    (_record_files(spark, folder)
+     .mapInArrow(describe, "file string, byte_offset long, doc_id long, n_tokens long, ids_crc32 long").write.parquet(path))
     records = spark.read.parquet(path)
     in_order = Window.orderBy("file")  # a row a file
     files = (records.groupBy("file").agg(F.sum("n_tokens").alias("n"))
@@ -182,6 +217,6 @@ def read_at(index: DataFrame, folder: str) -> DataFrame:
         return pa.array(found, pa.list_(pa.struct([("doc_id", pa.int64()), ("tokens", pa.list_(pa.int64()))])))
 
     wanted = index.groupBy("file").agg(F.collect_list("byte_offset").alias("offsets"))  # bounded by the size of a file
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = _record_files(spark, folder)
     return (files.join(wanted, files["path"] == wanted["file"])
             .select(F.inline(pick.asNondeterministic()("content", "offsets"))))
