@@ -22,6 +22,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -116,8 +117,10 @@ class TextEncoder:
             stop = max(start + 1, int(np.searchsorted(ends, before + self._slice, "right")))
             words = pc.ascii_split_whitespace(texts[start:stop].view(pa.string()))
             coded = words.flatten().dictionary_encode()
-            distinct = self._encode_words(coded.dictionary.view(pa.binary()).to_pylist())
-            ids = pa.array(distinct, pa.large_binary()).take(coded.indices)
+            distinct = coded.dictionary.view(pa.binary())
+            encoded = [pa.array(self._encode_words(distinct[at:at + 20_000].to_pylist()), pa.large_binary())
+                       for at in range(0, len(distinct), 20_000)]
+            ids = pa.concat_arrays(encoded or [pa.array([], pa.large_binary())]).take(coded.indices)
             sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4
             bounds = np.concatenate([[0], np.cumsum(sizes, dtype="i8")])[words.offsets.to_numpy()]
             flat = np.frombuffer(ids.buffers()[2] or b"", "<u4", int(bounds[-1]))
@@ -125,6 +128,12 @@ class TextEncoder:
             start = stop
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One for all tasks of a Python worker, so that a task starts with the pieces that earlier ones met."""
+    return TextEncoder(definition)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
                   end_id: int | None = None, bytes_per_file: int = 64 << 20) -> None:
     """Tokenize whole texts and store them in ``folder``, in ascending id order over all files (null ids first).
@@ -137,14 +146,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = sc.broadcast(f.read())  # one file of fixed size
     last = np.array([] if end_id is None else [end_id], "<u4")
-    encoders: list[TextEncoder] = []
 
     @F.arrow_udf("binary")
     def record(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(TextEncoder(definition.value))
-        return pa.array([pack_record(d.as_py(), np.concatenate([ids, last])) for d, ids in zip(doc_ids, encoders[0].encode(texts))],
-                        pa.binary())
+        encoded = _encoder(definition.value).encode(texts)
+        return pa.array([pack_record(d.as_py(), np.concatenate([ids, last])) for d, ids in zip(doc_ids, encoded)], pa.binary())
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
