@@ -82,12 +82,14 @@ def money_parse_audit(orders: DataFrame, fields=("total_value", "amount_paid", "
 
 def duplicate_landings(table: DataFrame, source: str, id_col: str) -> DataFrame:
     """Record ids landed in two or more rows, with the number of copies and whether they are identical."""
-    per_row = table.groupBy(*table.columns).agg(F.count("*").alias("_n"))
-    return (per_row.groupBy(id_col).agg(
-        F.sum("_n").alias("copies"), F.count("*").alias("_variants"), F.min("report_date").alias("report_date"))
+    exact = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    # A checksum stands for the row, so document bodies are not shuffled.
+    rows = table.select(id_col, "report_date", F.xxhash64(F.to_json(F.struct(*table.columns), exact)).alias("_row"))
+    return (rows.groupBy(id_col).agg(
+        F.count("*").alias("copies"), F.min("report_date").alias("report_date"),
+        (F.min("_row") == F.max("_row")).alias("identical"))
         .where(F.col("copies") >= 2)
-        .select(F.lit(source).alias("source"), F.col(id_col).alias("record_id"), "report_date", "copies",
-                (F.col("_variants") == 1).alias("identical")))
+        .select(F.lit(source).alias("source"), F.col(id_col).alias("record_id"), "report_date", "copies", "identical"))
 
 
 def run_cutoff(report_date) -> F.Column:
