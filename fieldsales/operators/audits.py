@@ -27,10 +27,9 @@ def orders_counted_twice(matched: DataFrame, called: DataFrame) -> DataFrame:
     return called.join(_matched_orders(matched), "order_id", "inner")
 
 
-def orders_counted_nowhere(matched: DataFrame, called: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders neither matched to any visit nor called: their value is in no total."""
-    hit = matched.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    return (orders.join(hit, "order_id", "left_anti")
+def orders_counted_nowhere(matched_ids: DataFrame, called: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders neither matched to any visit (``matched_ids``) nor called: their value is in no total."""
+    return (orders.join(matched_ids, "order_id", "left_anti")
             .join(called.select("order_id"), "order_id", "left_anti"))
 
 
@@ -47,10 +46,9 @@ def repeat_visit_fanout(matched: DataFrame) -> DataFrame:
                         (F.col("order_value") * (F.col("times_counted") - 1)).cast("decimal(38,2)")))
 
 
-def channel_mix(orders: DataFrame, matched: DataFrame, called: DataFrame) -> DataFrame:
+def channel_mix(orders: DataFrame, matched_ids: DataFrame, called: DataFrame) -> DataFrame:
     """Per day and declared channel: orders matched only, called only, both or neither, and their value."""
-    hit = matched.where(F.col("order_id").isNotNull()).select("order_id").distinct() \
-        .withColumn("_m", F.lit(True))
+    hit = matched_ids.withColumn("_m", F.lit(True))
     call = called.select("order_id").withColumn("_c", F.lit(True))
     df = (orders.join(hit, "order_id", "left").join(call, "order_id", "left")
           .withColumn("channel", F.coalesce(F.col("channel"), F.lit(""))))

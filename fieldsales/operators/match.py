@@ -75,6 +75,19 @@ def join_by_name(visits: DataFrame, orders: DataFrame, scope: Sequence[str] = SC
     return hits.unionByName(misses, allowMissingColumns=True).drop("_k")
 
 
+def matched_orders(visits: DataFrame, orders: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """The order_id of each order that ``match_fallback`` gives to any visit, found without pairing visits and orders."""
+    def keys(df: DataFrame, column: str) -> DataFrame:
+        return df.where(F.col(column) != "").select(*scope, column).distinct()
+
+    codes = keys(orders, "customer_code").withColumnRenamed("customer_code", "erp_code")
+    by_name = visits.join(codes, [*scope, "erp_code"], "left_anti")  # a visit with a code match takes none by name
+    visited = keys(visits, "erp_code").withColumnRenamed("erp_code", "customer_code")
+    return (orders.join(visited, [*scope, "customer_code"], "left_semi").select("order_id")
+            .union(orders.join(keys(by_name, "customer_name"), [*scope, "customer_name"], "left_semi").select("order_id"))
+            .distinct())
+
+
 def _finalise(df: DataFrame, kind: str) -> DataFrame:
     if "sales_rep_order" not in df.columns:
         df = (df.withColumn("sales_rep_order", F.lit(None).cast("string"))

@@ -381,7 +381,7 @@ def orders_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_counted_nowhere(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Day(spark, data_dir)
-    return audits.orders_counted_nowhere(d.matched(), d.called(), d.orders).select(
+    return audits.orders_counted_nowhere(match.matched_orders(d.visits, d.orders), d.called(), d.orders).select(
         "report_date", "order_id", "sales_rep", "customer_name", "customer_code", "order_value")
 
 
@@ -392,7 +392,7 @@ def repeat_visit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Day(spark, data_dir, orders=cleaned_orders(spark, data_dir, keep=("channel",)))
-    return audits.channel_mix(d.orders, d.matched(), d.called()).select(
+    return audits.channel_mix(d.orders, match.matched_orders(d.visits, d.orders), d.called()).select(
         "report_date", "channel", "orders", "matched_only", "called_only", "both", "neither", "value")
 
 
