@@ -1,8 +1,10 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
 Centroids are fitted to a bounded sample.  Each vector has its home in the cell
-of the nearest centroid and also visits the next nearest cells, so that two near
-vectors on either side of a border still meet.  In each cell, residents are
+of the nearest centroid and also visits every cell whose border with its home is
+near.  Of two vectors on either side of a border, one is at most half their
+angle away from it.  So a vector visits the cells whose border is within half the
+largest angle of a link, and no link is missed.  In each cell, residents are
 compared with residents and visitors in blocks of bounded size; a crowded cell
 becomes many blocks, not one large task.
 """
@@ -43,6 +45,24 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10, seed: in
     return centroids
 
 
+def distances(centroids: np.ndarray) -> np.ndarray:
+    squares = (centroids ** 2).sum(axis=1)
+    return np.sqrt(np.maximum(squares[:, None] + squares - 2 * centroids @ centroids.T, 0))
+
+
+def cells_to_visit(x: np.ndarray, centroids: np.ndarray, apart: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home of each unit vector, and for each cell whether the vector visits it; ``apart`` has the centroids' distances.
+
+    How much nearer a vector is to its home than to another cell, divided by the distance
+    of the two centroids, is the sine of its angle to the border between them.
+    """
+    nearness = x @ centroids.T
+    home = nearness.argmax(axis=1)
+    half_angle = np.sqrt(max(0.0, (1 - similarity) / 2))  # its sine
+    lead = nearness[np.arange(len(x)), home][:, None] - nearness
+    return home, lead <= half_angle * apart[home] + 1e-6  # more than any rounding error
+
+
 def _distinct_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """A row per distinct comparable vector: node (smallest id), copies, v.  Shorter vectors are filled up with zeros."""
     v = F.col(vector).cast("array<double>")
@@ -58,14 +78,17 @@ def _compare(similarity: float):
     def run(table: pa.Table) -> pa.Table:
         resident = table["resident"].to_numpy()
         node, copies, home = (table[c].to_numpy() for c in ("node", "copies", "home"))
-        x, cells = _matrix(table["v"]), _matrix(table["cells"])
+        x = _matrix(table["v"])
         mine, others = np.nonzero(resident)[0], np.nonzero(~resident)[0]
+        if not len(mine) or not len(others):
+            return pa.table({"node": node[:0], "low": node[:0], "links": node[:0]})
+        visited = np.unpackbits([np.frombuffer(b, np.uint8) for b in table["visited"].filter(table["resident"]).to_pylist()], axis=1)
         scale = np.linalg.norm(x, axis=1)
         cosine = (x[mine] @ x[others].T) / scale[mine][:, None] / scale[others]
         a, b = np.nonzero(cosine >= similarity)
-        a, b = mine[a], others[b]
         # Two residents meet twice, and vectors of two cells may meet in both; one meeting counts.
-        both_ways = (cells[a] == home[b][:, None]).any(axis=1)
+        both_ways = visited[a, home[others[b]]] > 0
+        a, b = mine[a], others[b]
         counts = np.where(home[a] == home[b], node[a] < node[b], (home[a] < home[b]) | ~both_ways)
         a, b = a[counts], b[counts]
         links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
@@ -84,10 +107,10 @@ def _compare(similarity: float):
 
 
 def link_near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", similarity: float = 0.9,
-                      cell_rows: int = 1000, sample_rows: int = 20_000, visits: int = 4, block_rows: int = 1500) -> DataFrame:
+                      cell_rows: int = 1000, sample_rows: int = 20_000, block_rows: int = 1500) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
-    ``n_links`` counts the other vectors found with at least ``similarity``,
+    ``n_links`` counts the other vectors with at least ``similarity``,
     ``component_id`` is the smallest id reachable over links, and one vector of each
     component is kept, the one with that id.  Vectors that are null, empty, zero or hold nulls or
     non-finite numbers link with nothing.  Equal vectors are compared once and
@@ -104,16 +127,19 @@ def link_near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
         sample = nodes.limit(1).select("v").toArrow()
     centroids = spherical_kmeans(_matrix(sample["v"]), max(1, min(n // cell_rows, sample.num_rows // 10))) if n else np.zeros((1, 1))
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
-    probes = min(visits, len(centroids))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.argsort(-(_unit(_matrix(batch["v"])) @ shared.value.T), axis=1)[:, :probes]
-            yield pa.record_batch([batch["node"], batch["copies"], batch["v"], pa.array(near[:, 0].astype(np.int64)),
-                                   pa.array(list(near.astype(np.int64)), pa.list_(pa.int64()))], ["node", "copies", "v", "home", "cells"])
+        apart = distances(shared.value)
+        for part in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
+            home, visited = cells_to_visit(_unit(_matrix(part["v"])), shared.value, apart, similarity)
+            ends = np.concatenate([[0], visited.sum(axis=1).cumsum()]).astype(np.int32)
+            yield pa.record_batch([part["node"], part["copies"], part["v"], pa.array(home.astype(np.int64)),
+                                   pa.ListArray.from_arrays(ends, np.nonzero(visited)[1].astype(np.int64)),
+                                   pa.array([row.tobytes() for row in np.packbits(visited, axis=1)], pa.binary())],
+                                  ["node", "copies", "v", "home", "cells", "visited"])
 
     placed = materialize(nodes.select("node", "copies", "v").mapInArrow(
-        assign, "node long, copies long, v array<double>, home long, cells array<bigint>"), "cells")
+        assign, "node long, copies long, v array<double>, home long, cells array<bigint>, visited binary"), "cells")
     members = placed.withColumn("cell", F.explode("cells"))
     blocks = lambda count: F.ceil(count / block_rows).cast("int")
     sizes = (members.groupBy("cell").agg(blocks(F.sum((F.col("home") == F.col("cell")).cast("int"))).alias("n_mine"),
@@ -122,8 +148,9 @@ def link_near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str =
     spread = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     mine = (sized.where("home = cell").withColumn("i", spread("n_mine")).withColumn("j", each("n_all")).withColumn("resident", F.lit(True)))
-    everyone = sized.withColumn("j", spread("n_all")).withColumn("i", each("n_mine")).withColumn("resident", F.lit(False))
-    found = materialize(mine.select(*(cols := ["cell", "i", "j", "resident", "node", "copies", "home", "cells", "v"]))
+    everyone = (sized.withColumn("j", spread("n_all")).withColumn("i", each("n_mine")).withColumn("resident", F.lit(False))
+                .withColumn("visited", F.lit(None).cast("binary")))
+    found = materialize(mine.select(*(cols := ["cell", "i", "j", "resident", "node", "copies", "home", "visited", "v"]))
                         .unionByName(everyone.select(*cols)).groupBy("cell", "i", "j")
                         .applyInArrow(_compare(similarity), "node long, low long, links long"), "vector-links")
 

@@ -211,6 +211,20 @@ def test_near_vectors_are_linked_and_odd_vectors_are_not(spark):
             assert r["component_id"] >= component[r["vec_id"]] and r["kept"] == (r["vec_id"] == r["component_id"])
 
 
+def test_no_link_is_missed_between_many_cells(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1500, 5))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    component = np.arange(len(unit))
+    while (component != (lower := np.where(linked, component, len(unit)).min(axis=1))).any():
+        component = lower
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = embeddings.link_near_vectors(rows, cell_rows=15, block_rows=40).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
+        i: (n - 1, component[i]) for i, n in enumerate(linked.sum(axis=1).tolist())}
+
+
 def test_bins_take_the_largest_pieces_first_where_they_fit_tightest():
     sizes = [(6, "a"), (5, "b"), (4, "c"), (3, "d"), (2, "e"), (12, "f")]
     assert sharding.best_fit_decreasing(sizes, 10) == {"f": 0, "a": 1, "b": 2, "c": 1, "d": 2, "e": 2}
