@@ -1,15 +1,15 @@
-"""Removing long passages that repeat across documents, by compacting a de Bruijn graph of words.
+"""Removing long passages that repeat across documents, by merging the windows of words they share.
 
-Every window of k consecutive words is an edge between the k-1 words it starts
-and the k-1 words it ends with.  Only edges found in several documents matter:
+Every window of k consecutive words is an edge from one place in a text to the
+next.  Only edges found in several documents matter:
 
 1. Edges that overlap share a minimizer, the 4 words with the smallest hash in the
    window.  Equal windows have equal minimizers, so an edge whose minimizer occurs
    in one document only is unique; that settles most edges with few small rows.
 2. The other edges are joined on their hash, and each gets its first source: the
    smallest document id and the position there.
-3. Edges that follow each other in a document and in their source form a path
-   without a branch and compact into one span.
+3. Edges that follow each other in a document and in their source merge into one
+   span.
 4. The span's words are compared with the words at its source coordinates.
 """
 
