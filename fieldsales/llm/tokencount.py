@@ -11,7 +11,7 @@ White space puts the transducer back into its start state.  A chunk of text
 therefore maps any state it is entered in to a count and a state by three
 parts: the head before its first white space, the count between, and the tail after
 its last.  Two such maps compose to one, in any grouping, so long texts are
-counted in chunks whose maps are combined pairwise, as in a parallel prefix scan.
+counted in chunks whose maps are combined pairwise.  One task counts a whole text.
 
 Made for tokenizer files of byte-level pair encoding with a word-end mark.
 """
