@@ -83,7 +83,7 @@ def search(words: list[bytes], tables: list[tuple]) -> tuple[list[list[int]], se
                 if words[start:stop] == window:
                     found.update(ids)
                     if spans and spans[-1][0] <= start <= spans[-1][1]:
-                        spans[-1][1] = stop
+                        spans[-1][1] = max(spans[-1][1], stop)
                     else:
                         spans.append([start, stop])
             stop += 1

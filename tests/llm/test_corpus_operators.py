@@ -77,6 +77,12 @@ def test_benchmark_text_is_found_wherever_a_window_occurs(spark, docs, texts):
     assert {r["doc_id"] for r in kept.collect()} == {d for d, e in expected.items() if not e[1]}
 
 
+def test_a_longer_window_does_not_shorten_a_span_it_starts_in():
+    tables = contamination.build_tables([("a", b"tea"), ("b", b"green"), ("c", b"tea green")], 10)
+    spans, found = contamination.search([b"tea", b"green", b"tea"], tables)
+    assert (contamination.merge_spans(spans), found) == ([[0, 3]], {"a", "b", "c"})
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (i % 7), f"s{i % 3}" if i % 10 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
