@@ -4,7 +4,7 @@ Documents with equal texts form a group that is never split.  Groups are packed
 from the largest to the smallest, each into the bin with the least room that
 still takes it; a balanced tree ordered by room finds that bin.  Groups too
 small to matter one by one are first bundled by the hash of their text, so that
-the number of pieces packed is bounded however many documents there are.
+the number of pieces packed depends on the number of shards, not of documents.
 """
 
 from __future__ import annotations
@@ -105,6 +105,8 @@ def assign_shards(docs: DataFrame, text: str = "text", into: str = "shard", shar
 
     Groups larger than the average bundle are packed one by one; there are at
     most ``bundles`` of them.  All smaller ones are packed as ``bundles`` bundles.
+    With ``capacity`` given, there are at least eight bundles for each shard that the
+    corpus fills, and the groups of a bundle above the capacity are packed one by one.
     A column already named ``into`` is replaced.
     """
     spark = docs.sparkSession
@@ -112,13 +114,17 @@ def assign_shards(docs: DataFrame, text: str = "text", into: str = "shard", shar
     groups = materialize(docs.select(group.alias("piece"), text_size(F.col(text)).alias("size"))
                          .groupBy("piece").agg(F.sum("size").alias("size")), "text-groups")
     total = groups.agg(F.sum("size")).first()[0] or 0
-    large = groups.where(F.col("size") > total / bundles)
-    small = (groups.where(F.col("size") <= total / bundles)
-             .groupBy(F.pmod("piece", F.lit(bundles)).alias("piece")).agg(F.sum("size").alias("size")))
-    pieces = [(r["size"], (kind, r["piece"])) for kind, df in (("group", large), ("bundle", small)) for r in df.collect()]
+    if capacity is not None:
+        bundles = max(bundles, -(-8 * total // capacity))
+    bundle, small = F.pmod("piece", F.lit(bundles)), F.col("size") <= total / bundles
+    bundled = groups.where(small).groupBy(bundle.alias("piece")).agg(F.sum("size").alias("size")).collect()
+    over = {r["piece"] for r in bundled if capacity is not None and r["size"] > capacity}
+    alone = groups.where(~small | bundle.isin(*over) if over else ~small).collect()
+    pieces = [(r["size"], ("group", r["piece"])) for r in alone]
+    pieces += [(r["size"], ("bundle", r["piece"])) for r in bundled if r["piece"] not in over]
     placed = pack_into(pieces, shards) if capacity is None else best_fit_decreasing(pieces, capacity)
 
-    # At most twice ``bundles`` rows, so these two tables are small whatever the corpus.
+    # About twice ``bundles`` rows at most, so these two tables are small however many documents there are.
     tables = {kind: spark.createDataFrame([(p, n) for (k, p), n in placed.items() if k == kind], "piece long, shard int")
               for kind in ("group", "bundle")}
     key, own, shared = (free_name(n, docs) for n in ("text_key", "own_shard", "bundle_shard"))

@@ -260,6 +260,14 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(docs, texts):
     assert max(size.values()) - min(size.values()) <= 100
 
 
+def test_no_shard_exceeds_the_capacity_if_its_texts_fit_apart(spark):
+    texts = spark.range(8000).select(F.format_string("%09d", "id").alias("text"))  # of size 10 each
+    crowded = texts.where(F.pmod(F.xxhash64("text"), F.lit(12)) == 0).orderBy("text").limit(12)  # all in one of 12 bundles
+    for docs, options, shards in ((texts, {"capacity": 25}, 4000), (crowded, {"capacity": 80, "bundles": 1}, 2)):
+        sizes = [r["count"] * 10 for r in sharding.assign_shards(docs, **options).groupBy("shard").count().collect()]
+        assert max(sizes) <= options["capacity"] and len(sizes) == shards
+
+
 def made_up_labels(spark):
     """Invented texts: insults make a text toxic; shouting and repeats make it poor; groups of people are only mentioned."""
     rnd = random.Random(8)
