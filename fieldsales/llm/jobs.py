@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import contamination, embeddings, mixing, quality, records, sharding, simhash, substrings, tokencount, toxicity
+from fieldsales.llm import (alignment, contamination, embeddings, mixing, quality, records, sentencepieces, sharding, simhash,
+                            substrings, tokencount, toxicity)
 from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
@@ -123,3 +124,22 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
     return (quality.score(docs, model, into="score")
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text they decode to, as digests."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", sentencepieces.encode(spark, F.col("text"), model_file).alias("ids"))
+    decoded = encoded.withColumn("decoded", sentencepieces.decode(spark, F.col("ids"), model_file))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the id pairs are that this links."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    both, links = F.col("alignment"), F.col("links")
+    aligned = alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", F.size(both["a"]).cast("long").alias("n_a"), F.size(both["b"]).cast("long").alias("n_b"),
+        F.size(both["a_sizes"]).cast("long").alias("n_groups"), alignment.groups_digest(both).alias("groups_sha256"), "alignment")
+    return alignment.rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")
