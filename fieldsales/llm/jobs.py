@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.llm import (alignment, contamination, embeddings, mixing, quality, records, sentencepieces, sharding, simhash,
+from fieldsales.llm import (alignment, collocations, contamination, embeddings, mixing, quality, records, sentencepieces, sharding, simhash,
                             substrings, tokencount, toxicity)
 from fieldsales.session import materialize, new_work_dir
 
@@ -143,3 +143,8 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size(both["a"]).cast("long").alias("n_a"), F.size(both["b"]).cast("long").alias("n_b"),
         F.size(both["a_sizes"]).cast("long").alias("n_groups"), alignment.groups_digest(both).alias("groups_sha256"), "alignment")
     return alignment.rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(corpus_table(spark, data_dir, "documents").select("lang", "text"))
