@@ -21,16 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.llm.spaces import slices
-from fieldsales.llm.storage import store
+from fieldsales.llm.storage import Replaced, store
 from fieldsales.session import new_work_dir
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\v\f\r"
-_COUNTS = "lang string, length int, phrase string, hash long, n long"
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ x >> np.uint64(29)
+_COUNTS = "lang string, phrase string, n long"
+_LENGTH = "(length(phrase) - length(replace(phrase, ' ')) + 1)"  # words hold no space
 
 
 class Marks:
@@ -63,6 +59,11 @@ def words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(kinds == 2), starts), np.searchsorted(ends, starts, "right")
 
 
+def _hashes(langs: pa.Array, of_lang: np.ndarray, phrases: pa.Array) -> np.ndarray:
+    seeds = [xxhash.xxh64_intdigest(lang, 42) for lang in langs.to_pylist()]
+    return np.fromiter((xxhash.xxh64_intdigest(p, seeds[g]) for p, g in zip(phrases.to_pylist(), of_lang.tolist())), np.uint64, len(phrases))
+
+
 def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, single: bool, reached: Marks, done: Marks) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases whose subphrases are all in ``reached``, less those whose subphrases are all in ``done``.
 
@@ -76,51 +77,49 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, single: bool,
     word, lang = coded.indices.to_numpy().astype(np.int64), spoken.indices.to_numpy().astype(np.int64)[text]
     codes, phrase, n = np.unique(lang * len(coded.dictionary) + word, return_inverse=True, return_counts=True)
     of_lang, of_word = np.divmod(codes, len(coded.dictionary))
-    hashes = [np.array([xxhash.xxh3_64_intdigest(v or b"") for v in d.to_pylist()], np.uint64) for d in (coded.dictionary, spoken.dictionary.cast(pa.binary()))]
-    hashed, spelled = _mix(hashes[0][of_word] + hashes[1][of_lang] * np.uint64(3)), coded.dictionary.take(pa.array(of_word))
+    spelled = coded.dictionary.take(pa.array(of_word))
     places = np.arange(len(word))
     for length in range(1, longest + 1):
         if length > 1:
+            hashed = _hashes(spoken.dictionary, of_lang, spelled)  # as xxhash64 in _marks
             now, before = reached.has(hashed)[phrase], done.has(hashed)[phrase]
             # Both subphrases start at known places of the same piece, one word apart.
             pair = np.flatnonzero((np.diff(places) == 1) & now[:-1] & now[1:])
             pair = pair[piece[places[pair]] == piece[places[pair] + length - 1]]
             codes, first, phrase_next, n = np.unique(phrase[pair] * len(hashed) + phrase[pair + 1], return_index=True, return_inverse=True, return_counts=True)
-            left, right = phrase[pair][first], phrase[pair + 1][first]
+            left = phrase[pair][first]
             last = word[places[pair][first] + length - 1]
             of_lang, counted = of_lang[left], ~(before[pair] & before[pair + 1])[first]
             spelled = pc.binary_join_element_wise(spelled.take(pa.array(left)), coded.dictionary.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
-            hashed = _mix(hashed[left] * np.uint64(5) + hashed[right] * np.uint64(7))
             places, phrase = places[pair], phrase_next
         else:
             counted = np.full(len(codes), single)
         if not len(places):
             return
         kept = pa.array(counted)
-        yield pa.record_batch([spoken.dictionary.take(pa.array(of_lang)).filter(kept), pa.array(np.full(counted.sum(), length, np.int32)),
-                               spelled.filter(kept).cast(pa.binary()).cast(pa.string()), pa.array(hashed.view(np.int64)).filter(kept),
-                               pa.array(n, pa.int64()).filter(kept)], ["lang", "length", "phrase", "hash", "n"])
+        yield pa.record_batch([spoken.dictionary.take(pa.array(of_lang)).filter(kept), spelled.filter(kept).cast(pa.binary()).cast(pa.string()),
+                               pa.array(n, pa.int64()).filter(kept)], ["lang", "phrase", "n"])
 
 
 def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "length", "phrase", "hash").agg(F.sum("n").alias("n"))
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _marks(counts: DataFrame, threshold: int, bits: int) -> Marks:
     """Phrases that have reached the threshold, as a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
-    at = F.col("hash").bitwiseAND((1 << bits) - 1)
-    rows = (counts.where(F.col("n") >= threshold).groupBy(F.shiftright(at, 6).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("word"))).toArrow()
+    rows = (counts.where(F.col("n") >= threshold).select(F.xxhash64("lang", "phrase").bitwiseAND((1 << bits) - 1).alias("bit"))
+            .groupBy(F.shiftright("bit", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("word"))).toArrow()
     marks = Marks(bits)
     marks.words[rows["at"].to_numpy()] = rows["word"].to_numpy().view(np.uint64)
     return marks
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, text: str = "text", lang: str = "lang",
-                     shards: int = 4, bits: int = 27) -> tuple[DataFrame, DataFrame]:
+                     shards: int = 2, bits: int = 27) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words found at least ``threshold`` times in their language, and the words per language.
 
-    The first result has lang, length, phrase (words joined by a space) and n, the second lang and n.  Phrases lie within
+    The first result has lang, phrase (words joined by a space) and n, the second lang and n.  Phrases lie within
     pieces, which end at punctuation and line breaks.  A null language is ``und``; null and empty texts have no words.
     """
     spark = docs.sparkSession
@@ -130,7 +129,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, tex
      .write.partitionBy("shard").parquet(path))
     texts = spark.read.schema("lang string, text binary, shard int").parquet(path)
 
-    counts = spark.createDataFrame([], _COUNTS)
+    counts, table = spark.createDataFrame([], _COUNTS), Replaced("phrase-counts")
     reached = [Marks(bits)]  # before each scan
     totals, words, step = None, None, 0
     while step < shards or (reached[step].words != reached[step - shards].words).any():
@@ -145,18 +144,18 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, tex
                     done += len(part)
 
         found = _total(texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, _COUNTS))
-        counts = store(_total(counts.unionByName(found)) if step else found, "phrase-counts")
+        counts = table.store(_total(counts.unionByName(found)) if step else found)
         filters.destroy()
-        growing = counts.where(F.col("length") < longest)
+        growing = counts.where(f"{_LENGTH} < {longest}")
         if step >= shards:
             growing = growing.unionByName(words)
         reached.append(_marks(growing, threshold, bits))
         if step == shards - 1:  # words have been counted in every shard
-            totals = store(counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
-            words = store(counts.where((F.col("length") == 1) & (F.col("n") >= threshold)), "frequent-words")
-            counts = counts.where("length > 1")
+            totals = store(counts.where(f"{_LENGTH} = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
+            words = store(counts.where(f"{_LENGTH} = 1 and n >= {threshold}"), "frequent-words")
+            counts = counts.where(f"{_LENGTH} > 1")
         step += 1
-    return counts.where(F.col("n") >= threshold).unionByName(words).drop("hash"), totals
+    return counts.where(F.col("n") >= threshold).unionByName(words), totals
 
 
 def _score(a: str, left: str, right: str) -> Column:
@@ -174,6 +173,7 @@ def collocations(docs: DataFrame, threshold: int = 10, longest: int = 3, most: i
     ``n`` is the number of words in the language.  An empty table gives no rows.
     """
     frequent, totals = frequent_phrases(docs, threshold, longest, text, lang)
+    frequent = store(frequent.withColumn("length", F.expr(_LENGTH)), "frequent-phrases")
     phrases = frequent.where("length > 1").withColumnRenamed("n", "a")
     part = frequent.select("lang", "phrase", "n")
     cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, length - 1)"))).select(

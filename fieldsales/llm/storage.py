@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from fieldsales.session import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldsales.session import materialize, new_work_dir
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and go on from there; its shuffle files are removed right after.
 
     For steps that shuffle much: otherwise the files of all steps of a job add up on the executors' disks.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _shuffles_freed(df.sparkSession):
         return materialize(df, name)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+
+
+class Replaced:
+    """A table that a loop writes anew in each turn; the copy before goes once the new one is complete."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, old = df.sparkSession, self._path
+        path = new_work_dir(spark, self._name)
+        with _shuffles_freed(spark):
+            df.write.parquet(path)
+        self._path = path
+        if old:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(path)
