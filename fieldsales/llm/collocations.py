@@ -12,6 +12,7 @@ Two phrases may share a bit.  Then a phrase is counted in vain, over a whole cyc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from fieldsales.llm.storage import Replaced, store
 from fieldsales.session import new_work_dir
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\v\f\r"
-_COUNTS = "lang string, phrase string, n long"
+_COUNTS = "lang string, phrase string, since int, n long"
 _LENGTH = "(length(phrase) - length(replace(phrase, ' ')) + 1)"  # words hold no space
 
 
@@ -64,11 +65,12 @@ def _hashes(langs: pa.Array, of_lang: np.ndarray, phrases: pa.Array) -> np.ndarr
     return np.fromiter((xxhash.xxh64_intdigest(p, seeds[g]) for p, g in zip(phrases.to_pylist(), of_lang.tolist())), np.uint64, len(phrases))
 
 
-def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, single: bool, reached: Marks, done: Marks) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases whose subphrases are all in ``reached``, less those whose subphrases are all in ``done``.
+def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[int, Marks], cycle: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that take part in the latest scan, each with the scan it is counted since.
 
-    Single words count if ``single`` is set.
+    ``reached`` has, by the number of the scan, what had reached the threshold before the last ``cycle`` scans and the one before them.
     """
+    scan = max(reached)
     words, piece, text = words_in_pieces(texts)
     coded, spoken = words.dictionary_encode(), langs.dictionary_encode()
     if not len(words):
@@ -82,37 +84,38 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, single: bool,
     for length in range(1, longest + 1):
         if length > 1:
             hashed = _hashes(spoken.dictionary, of_lang, spelled)  # as xxhash64 in _marks
-            now, before = reached.has(hashed)[phrase], done.has(hashed)[phrase]
+            # The first scan before which each had reached the threshold.
+            since = np.full(len(hashed), scan + 1)
+            for number in sorted(reached, reverse=True):
+                since[reached[number].has(hashed)] = number
+            since = since[phrase]
             # Both subphrases start at known places of the same piece, one word apart.
-            pair = np.flatnonzero((np.diff(places) == 1) & now[:-1] & now[1:])
+            pair = np.flatnonzero((np.diff(places) == 1) & (np.maximum(since[:-1], since[1:]) <= scan))
             pair = pair[piece[places[pair]] == piece[places[pair] + length - 1]]
             codes, first, phrase_next, n = np.unique(phrase[pair] * len(hashed) + phrase[pair + 1], return_index=True, return_inverse=True, return_counts=True)
             left = phrase[pair][first]
             last = word[places[pair][first] + length - 1]
-            of_lang, counted = of_lang[left], ~(before[pair] & before[pair + 1])[first]
+            of_lang, joined = of_lang[left], np.maximum(since[pair], since[pair + 1])[first]
             spelled = pc.binary_join_element_wise(spelled.take(pa.array(left)), coded.dictionary.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
             places, phrase = places[pair], phrase_next
         else:
-            counted = np.full(len(codes), single)
+            joined = np.zeros(len(codes), np.int64)
         if not len(places):
             return
-        kept = pa.array(counted)
+        kept = pa.array(joined > scan - cycle)
         yield pa.record_batch([spoken.dictionary.take(pa.array(of_lang)).filter(kept), spelled.filter(kept).cast(pa.binary()).cast(pa.string()),
-                               pa.array(n, pa.int64()).filter(kept)], ["lang", "phrase", "n"])
+                               pa.array(joined, pa.int32()).filter(kept), pa.array(n, pa.int64()).filter(kept)], ["lang", "phrase", "since", "n"])
 
 
-def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def _marks(counts: DataFrame, threshold: int, bits: int) -> Marks:
-    """Phrases that have reached the threshold, as a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
+def _add_marks(marks: Marks, counts: DataFrame, threshold: int, bits: int) -> Marks:
+    """``marks`` and the phrases that have reached the threshold; brings a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
     rows = (counts.where(F.col("n") >= threshold).select(F.xxhash64("lang", "phrase").bitwiseAND((1 << bits) - 1).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("word"))).toArrow()
-    marks = Marks(bits)
-    marks.words[rows["at"].to_numpy()] = rows["word"].to_numpy().view(np.uint64)
-    return marks
+    added = Marks(bits)
+    added.words[:] = marks.words
+    added.words[rows["at"].to_numpy()] |= rows["word"].to_numpy().view(np.uint64)
+    return added
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, text: str = "text", lang: str = "lang",
@@ -129,33 +132,32 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, tex
      .write.partitionBy("shard").parquet(path))
     texts = spark.read.schema("lang string, text binary, shard int").parquet(path)
 
-    counts, table = spark.createDataFrame([], _COUNTS), Replaced("phrase-counts")
-    reached = [Marks(bits)]  # before each scan
-    totals, words, step = None, None, 0
-    while step < shards or (reached[step].words != reached[step - shards].words).any():
-        filters = spark.sparkContext.broadcast((reached[step], reached[step - shards] if step >= shards else Marks(bits)))  # of fixed size
-        single = step < shards
+    table = Replaced("phrase-counts")
+    reached = {-1: Marks(bits), 0: Marks(bits)}  # before each scan
+    running, finished, totals, scan = None, [], None, 0
+    while scan < shards or (reached[scan].words != reached[scan - shards].words).any():
+        known = {n: reached[n] for n in range(max(scan - shards, -1), scan + 1)}
+        filters = spark.sparkContext.broadcast(known)  # of fixed size
 
-        def scan(batches: Iterator[pa.RecordBatch], filters=filters, single=single) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], filters=filters) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 done = 0
                 for part in slices(batch["text"], 8 << 20):
-                    yield from count_phrases(batch["lang"].slice(done, len(part)), part, longest, single, *filters.value)
+                    yield from count_phrases(batch["lang"].slice(done, len(part)), part, longest, filters.value, shards)
                     done += len(part)
 
-        found = _total(texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, _COUNTS))
-        counts = table.store(_total(counts.unionByName(found)) if step else found)
+        found = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, _COUNTS)
+        counts = table.store((running.unionByName(found) if running else found).groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n")))
         filters.destroy()
-        growing = counts.where(f"{_LENGTH} < {longest}")
-        if step >= shards:
-            growing = growing.unionByName(words)
-        reached.append(_marks(growing, threshold, bits))
-        if step == shards - 1:  # words have been counted in every shard
+        reached[scan + 1] = _add_marks(reached[scan], counts.where(f"{_LENGTH} < {longest}"), threshold, bits)
+        # What has been counted in every shard leaves.
+        complete = F.col("since") <= scan + 1 - shards
+        if scan == shards - 1:
             totals = store(counts.where(f"{_LENGTH} = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
-            words = store(counts.where(f"{_LENGTH} = 1 and n >= {threshold}"), "frequent-words")
-            counts = counts.where(f"{_LENGTH} > 1")
-        step += 1
-    return counts.where(F.col("n") >= threshold).unionByName(words), totals
+        finished.append(store(counts.where(complete & (F.col("n") >= threshold)).drop("since"), "frequent-phrases"))
+        running = counts.where(~complete)
+        scan += 1
+    return reduce(DataFrame.unionByName, finished), totals
 
 
 def _score(a: str, left: str, right: str) -> Column:
