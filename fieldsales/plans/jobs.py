@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.functions import rep_key
-from fieldsales.operators import (audits, calls, clean, detail, identity, ledger, legacy, match, paging,
-                                   quality, render, requests, summary, trends)
+from fieldsales.operators import (audits, baskets, calls, clean, detail, forecast, identity, ledger, legacy, match, paging,
+                                   quality, render, requests, revisions, sharing, shops, summary, tracing, trends)
 from fieldsales.plans import daily
 from fieldsales.session import materialize, new_work_dir
 from fieldsales.sources import scans
 from fieldsales.sources.landed import read_table, spread_for_parsing
-from fieldsales.sources.sinks import write_documents
+from fieldsales.sources.sinks import write_days, write_documents
 
 SUMMARY_OUT = ["report_date", "salesperson", "customers_visited", "order_value_from_visits",
                "customers_called", "order_value_from_calls"]
@@ -284,6 +284,19 @@ def render_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests
 
 
+def rep_detail_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rep's detail listing as a fixed-width text document, stored one file per day and rep."""
+    listing = materialize(report_rows(spark, data_dir), "report_rows")
+    documents = materialize(render.rep_detail_text(listing), "rep_documents")
+    write_days(documents.drop("lines"), new_work_dir(spark, "rep_texts"), sub_partitions=["salesperson"], file_format="text")
+    return documents
+
+
+def month_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's totals per rep as an HTML table to paste into a spreadsheet."""
+    return render.month_report_html(trends.rep_period_totals(rep_summary(spark, data_dir)))
+
+
 def report_date_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.report_date_tokens(landed(spark, data_dir, "report_requests"))
 
@@ -484,6 +497,73 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_groups(d.orders, d.visits)
 
 
+# ---------------------------------------------------------------- shops and products
+
+class Shops:
+    """The cleaned records of one data folder, the shop groups they form and the master record of each."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.orders = cleaned_orders(spark, data_dir)
+        visits = cleaned_visits(spark, data_dir)
+        self.groups = shops.shop_groups(self.orders, visits)
+        self.master = shops.shop_master(self.orders, visits, self.groups)
+        self.latest = landed(spark, data_dir, "order_feed").agg(F.max("report_date").alias("today"))
+
+
+def shop_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per shop, from all its codes and spellings."""
+    return Shops(spark, data_dir).master
+
+
+def duplicate_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of shops with nearly the same name that no code or exact name links."""
+    return shops.duplicate_shops(Shops(spark, data_dir).master)
+
+
+def quiet_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops without an order for longer than ever before."""
+    s = Shops(spark, data_dir)
+    return shops.quiet_shops(s.orders, s.groups, s.master, s.latest)
+
+
+def new_shop_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the shops won in a month keep ordering in later months, per rep."""
+    s = Shops(spark, data_dir)
+    return shops.new_shop_retention(s.orders, s.groups, s.master, s.latest)
+
+
+def visit_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the shop's latest visit up to its day."""
+    return tracing.visit_before_order(cleaned_orders(spark, data_dir), cleaned_visits(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in a common order, with their lift."""
+    return baskets.products_bought_together(baskets.order_products(project_line_items(spark, data_dir)))
+
+
+def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products a shop never ordered that most often go with what it buys."""
+    s = Shops(spark, data_dir)
+    products = materialize(baskets.order_products(project_line_items(spark, data_dir)), "order_products")
+    ordered = (products.join(shops.order_nodes(s.orders).select("order_id", "node"), "order_id").select("node", "product_id").distinct()
+               .join(s.groups, "node").select("group_id", "product_id").distinct())
+    return baskets.product_suggestions(materialize(ordered, "shop_products"),
+                                       materialize(baskets.products_bought_together(products), "product_pairs"), s.master)
+
+
+def off_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced off the product's usual price of the month."""
+    return baskets.off_price_lines(detail.printable_line(items(spark, data_dir)), cleaned_orders(spark, data_dir))
+
+
+def rep_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep's expected daily orders and value for four weeks, tested on the last four."""
+    orders = cleaned_orders(spark, data_dir)
+    today = landed(spark, data_dir, "order_feed").agg(F.max("report_date")).first()[0]
+    return forecast.rep_order_forecast(orders, today)
+
+
 # ---------------------------------------------------------------- stored outputs and whole runs
 
 def _feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,8 +612,21 @@ def scan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.write_typed(scans.typed_visits(landed(spark, data_dir, "visit_feed")), out, scans.VISIT_COLUMNS)
 
 
+def shareable_records(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Store landed orders and visits with stand-ins for reps and shops; returns them read back."""
+    records = sharing.shareable_records(landed(spark, data_dir, "order_feed"), landed(spark, data_dir, "visit_feed"), secret)
+    return scans.write_typed(records, new_work_dir(spark, "shared_records"), records.columns)
+
+
 # ---------------------------------------------------------------- reruns
 
+def summary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each day's summary with the runs it holds for; returns them read back."""
+    versions = revisions.summary_revisions(cleaned_orders(spark, data_dir, keep=("landed_at",)),
+                                           clean.clean_visits(landed(spark, data_dir, "visit_feed"), keep=("landed_at",)))
+    return scans.write_typed(versions, new_work_dir(spark, "summary_revisions"), versions.columns)
+
+
 def summary_at_run_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary each day's 07:00 run saw, flagged where the full data changed it."""
     orders = cleaned_orders(spark, data_dir, keep=("landed_at",))
