@@ -19,21 +19,20 @@ def _number_text(c) -> Column:
     return F.btrim(F.regexp_replace(_col(c), ",", ""), F.lit(WHITESPACE))
 
 
-def valid_number(c, precision: int = 18, scale: int = 2) -> Column:
-    """True when the text, commas removed and stripped, reads as a decimal number that fits the type."""
-    text = _number_text(c)
-    return F.coalesce(text.rlike(NUMBER_PATTERN) & text.try_cast(f"decimal({precision},{scale})").isNotNull(), F.lit(False))
+def valid_number(c) -> Column:
+    """True when the text, commas removed and stripped, reads as a decimal number."""
+    return F.coalesce(_number_text(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_decimal(c, precision: int = 18, scale: int = 2) -> Column:
     """Commas removed, outer white space stripped, read as a decimal.
 
-    Null, empty or any other text gives 0, as does a value too large for the type.
+    Null, empty or any other text gives 0.  A number too large for the type fails the job, since no total could be right.
     """
     text = _number_text(c)
     dtype = f"decimal({precision},{scale})"
-    parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
-    return F.coalesce(parsed, F.lit(0).cast(dtype))
+    too_large = F.raise_error(F.concat(F.lit(f"number too large for {dtype}: "), text)).cast(dtype)
+    return F.when(F.coalesce(text.rlike(NUMBER_PATTERN), F.lit(False)), F.coalesce(text.try_cast(dtype), too_large)).otherwise(F.lit(0).cast(dtype))
 
 
 def parse_money(c) -> Column:

@@ -74,11 +74,15 @@ def _detail_entries_udf():
             return "true" if value else "false"
         return json.dumps(value, separators=(",", ":"))
 
+    def refuse(constant):
+        # Python would read NaN and Infinity, which JSON does not have.
+        raise ValueError(constant)
+
     def entries_of(body):
         if body is None:
             return None
         try:
-            doc = json.loads(body, parse_float=str, parse_int=str)
+            doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=refuse)
         except (ValueError, RecursionError):
             return None
         if not isinstance(doc, dict):

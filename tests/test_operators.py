@@ -51,6 +51,13 @@ def test_parse_and_format_money(spark):
     assert [r[0] for r in nums.select(format_money("v")).collect()] == ["1,234.57", "0.00", None, "-0.01"]
 
 
+def test_money_too_large_fails_instead_of_counting_as_nothing(spark):
+    df = spark.createDataFrame([("1",), ("9" * 17,)], "t string")
+    with pytest.raises(Exception, match="number too large"):
+        df.select(parse_money("t")).collect()
+    assert df.where("t = '1'").select(parse_money("t")).first()[0] == Decimal("1.00")
+
+
 def test_clean_orders_collapses_copies_and_strips_names(spark):
     rows = [order(1, name="  Shop A \t", balance="1,000.25"), order(1, name="  Shop A \t", balance="1,000.25"),
             order(2, name=None, balance="n/a")]
@@ -249,8 +256,8 @@ def test_connected_labels_match_union_find(spark):
 def test_every_document_gives_lines_or_a_reject(spark):
     # Made-up replies, some of them damaged on purpose.
     good = ['{"entries": [{"sold_qty": 1.50}], "entries": [{"sold_qty": 2.50}]}', ' {"entries": [{"sold_qty": 1e5}]}']
-    bad = ['{"entries": [{"sold_qty": 1}]} and more', '{"entries": [{"sold', "<html></html>", "[1]", "", None, "[" * 100_000]
+    bad = ['{"entries": [{"sold_qty": 1}]} and more', '{"entries": [{"sold', "<html></html>", "[1]", "", None, '{"entries": [{"sold_qty": NaN}]}', '{"total": -Infinity}', "[" * 100_000]
     docs = feed(spark, "order_details", [{"order_id": i, "report_date": DAY, "fetched_at": None, "body": b} for i, b in enumerate(good + bad)])
     parsed = scans.classify_documents(docs)
     assert sorted((r.order_id, r.sold_qty) for r in scans.document_lines(parsed).collect()) == [(0, "2.50"), (1, "1e5")]
-    assert sorted(r.order_id for r in scans.document_rejects(parsed).collect()) == list(range(2, 9))
+    assert sorted(r.order_id for r in scans.document_rejects(parsed).collect()) == list(range(2, 2 + len(bad)))
