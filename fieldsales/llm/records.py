@@ -73,7 +73,7 @@ class TextEncoder:
     not met before.  It takes all other words whole.
     """
 
-    def __init__(self, definition: str, most_pieces: int = 1_000_000, slice_bytes: int = 16 << 20):
+    def __init__(self, definition: str, most_pieces: int = 200_000, slice_bytes: int = 4 << 20):
         model = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         splits = next(p for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -138,7 +138,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str
                   end_id: int | None = None, bytes_per_file: int = 64 << 20) -> None:
     """Tokenize whole texts and store them in ``folder``, in ascending id order over all files (null ids first).
 
-    Files follow each other by name; each takes about ``bytes_per_file`` of text.
+    Files follow each other by part number; each takes about ``bytes_per_file`` of text.
     ``end_id`` is appended to every document.  Null and empty texts have no other
     token.  Repeated rows are stored again.
     """
@@ -202,7 +202,8 @@ def index_records(spark: SparkSession, folder: str, index_folder: str) -> DataFr
     (_record_files(spark, folder)
      .mapInArrow(describe, "file string, byte_offset long, doc_id long, n_tokens long, ids_crc32 long").write.parquet(path))
     records = spark.read.parquet(path)
-    in_order = Window.orderBy("file")  # a row a file
+    # A row a file.  Part numbers have five digits until they need more, so names alone do not sort.
+    in_order = Window.orderBy(F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long"), "file")
     files = (records.groupBy("file").agg(F.sum("n_tokens").alias("n"))
              .select("file", (F.sum("n").over(in_order) - F.col("n")).alias("before")))
     within = Window.partitionBy("file").orderBy("byte_offset")

@@ -314,3 +314,12 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
                embeddings.link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")),
                sharding.number_slots(sharding.assign_shards(none))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_record_files_follow_each_other_by_number(spark, tmp_path):
+    """Spark writes part-99999 before part-100000, which sorts first as a name."""
+    for number, doc_id, ids in ((99_999, 1, [5, 6, 7]), (100_000, 2, [8])):
+        (tmp_path / "r").mkdir(exist_ok=True)
+        (tmp_path / "r" / f"part-{number:05}-made-up.txt").write_bytes(records.pack_record(doc_id, np.array(ids, "<u4")) + b"\n")
+    index = records.index_records(spark, str(tmp_path / "r"), str(tmp_path / "i"))
+    assert by_id(index, "start") == {1: 0, 2: 3}
