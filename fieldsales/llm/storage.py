@@ -43,8 +43,17 @@ class Replaced:
         path = new_work_dir(spark, self._name)
         with _shuffles_freed(spark):
             df.write.parquet(path)
+        self._remove(spark, old)
         self._path = path
-        if old:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
         return spark.read.parquet(path)
+
+    def drop(self, spark: SparkSession) -> None:
+        """Remove the last copy, which nothing reads any more."""
+        self._remove(spark, self._path)
+        self._path = None
+
+    @staticmethod
+    def _remove(spark: SparkSession, path: str | None) -> None:
+        if path:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

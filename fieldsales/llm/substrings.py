@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.llm.columns import free_name
-from fieldsales.llm.storage import store
+from fieldsales.llm.storage import Replaced, store
 
 _SEED_WORDS = 4
 
@@ -95,10 +95,12 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     """
     bodies = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"),
                                                          F.col(text).cast("binary").alias("text"))
-    seeds = bodies.mapInArrow(_minimizers(window), "seed long, doc_id long")
+    table = Replaced("minimizers")
+    seeds = table.store(bodies.mapInArrow(_minimizers(window), "seed long, doc_id long"))
     repeated = store(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeated-seeds")
     # At most a row's own minimizers come together here.
     by_doc = store(seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds")), "seeds-by-document")
+    table.drop(docs.sparkSession)
     edges = store(bodies.join(by_doc, "doc_id").mapInArrow(_edges(window), "edge long, doc_id long, at int"), "edges")
     sources = store(edges.groupBy("edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
                                               F.min_by("at", F.struct("doc_id", "at")).alias("source_at"))
