@@ -37,6 +37,7 @@ from fieldsales.llm.tokencount import byte_symbols
 
 ALIGNMENT = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
 _FAN_IN = 8
+_SLICE = 2 << 20  # bytes of text taken at once
 
 
 class Fragment(NamedTuple):
@@ -57,7 +58,7 @@ class Fragment(NamedTuple):
 class TokenPairs:
     """Both token sequences of texts, from a tokenizer definition (JSON) and a serialized SentencePiece model."""
 
-    def __init__(self, definition: str, model: bytes, most_words: int = 300_000):
+    def __init__(self, definition: str, model: bytes, most_words: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a, self._b = Tokenizer.from_str(definition), PieceEncoder(model)
         self._a.encode_special_tokens = True
@@ -196,6 +197,32 @@ def _align_long(texts: DataFrame, make_pairs, range_bytes: int) -> DataFrame:
     return found.select("text_key", F.when(F.col("exact"), whole).otherwise(none).alias("alignment"))
 
 
+def _maker(spark: SparkSession, tokenizer_file: str, model_file: str):
+    """A function that gives a Python worker its one ``TokenPairs``."""
+    with open(tokenizer_file, encoding="utf-8") as a, open(model_file, "rb") as b:
+        files = spark.sparkContext.broadcast((a.read(), b.read()))  # two files of fixed size
+    made: list[TokenPairs] = []
+
+    def make_pairs() -> TokenPairs:
+        if not made:
+            made.append(TokenPairs(*files.value))
+        return made[0]
+
+    return make_pairs
+
+
+def _with_long(long: DataFrame, make_pairs, text: str, into: str, range_bytes: int) -> DataFrame:
+    """Add the alignment of very long texts, put together from ranges."""
+    key, body = free_name("text_key", long), F.col(text).cast("binary")
+    long = long.withColumn(key, F.sha2(body, 256))
+    found = _align_long(long.select(F.col(key).alias("text_key"), body.alias("text")), make_pairs, range_bytes)
+    return long.drop(into).join(found.select(F.col("text_key").alias(key), F.col("alignment").alias(into)), key).drop(key)
+
+
+def _is_long(text: str, range_bytes: int) -> Column:
+    return F.coalesce(F.octet_length(F.col(text).cast("binary")), F.lit(0)) > range_bytes
+
+
 def align(docs: DataFrame, tokenizer_file: str, model_file: str, text: str = "text", into: str = "alignment",
           range_bytes: int = 1 << 16) -> DataFrame:
     """Add a struct column ``into``: token ids ``a`` and ``b`` of each whole text, and the tokens of either side per group.
@@ -204,56 +231,38 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str, text: str = "te
     either side do not spell byte by byte.  Texts above ``range_bytes`` are aligned in ranges of that size.
     Repeated rows are kept.  An existing column ``into`` is replaced.
     """
-    sc = docs.sparkSession.sparkContext
-    with open(tokenizer_file, encoding="utf-8") as a, open(model_file, "rb") as b:
-        files = sc.broadcast((a.read(), b.read()))  # two files of fixed size
-    made: list[TokenPairs] = []
-
-    def make_pairs() -> TokenPairs:
-        if not made:
-            made.append(TokenPairs(*files.value))
-        return made[0]
+    make_pairs = _maker(docs.sparkSession, tokenizer_file, model_file)
 
     @F.arrow_udf(ALIGNMENT)
     def aligned(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_alignments(make_pairs(), part) for part in slices(texts, 4 << 20)] or
+        return pa.concat_arrays([_alignments(make_pairs(), part) for part in slices(texts, _SLICE)] or
                                 [pa.array([], pa.struct([(n, pa.list_(pa.int32())) for n in ("a", "b", "a_sizes", "b_sizes")]))])
 
-    body, key = F.col(text).cast("binary"), free_name("text_key", docs)
-    is_long = F.coalesce(F.octet_length(body), F.lit(0)) > range_bytes
-    rest = docs.drop(into)
-    short = docs.where(~is_long).select(*rest.columns, aligned.asNondeterministic()(body).alias(into))
-    long = docs.where(is_long).withColumn(key, F.sha2(body, 256))
-    found = _align_long(long.select(F.col(key).alias("text_key"), body.alias("text")), make_pairs, range_bytes)
-    found = found.select(F.col("text_key").alias(key), F.col("alignment").alias(into))
-    return short.unionByName(long.drop(into).join(found, key).select(*rest.columns, into))
-
-
-def groups_digest(alignment: Column) -> Column:
-    """SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``, in lower-case hex; '' without tokens."""
-    written = []
-
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        if not written:  # every id with each mark that may follow it
-            written.append(pa.array([f"{n}{mark}".encode() for n in range(1 << 17) for mark in ",|;"], pa.large_binary()))
-        found = []
-        for start in range(0, len(rows), 500):
-            (a, b, a_sizes, b_sizes), a_first, _, groups = _flat(rows.slice(start, 500))
-            # Three times the id, and 0, 1 or 2 for the mark: the last token of a side's group has a stronger one.
-            a, b = a * 3, b * 3
-            a[np.cumsum(a_sizes) - 1] += 1
-            b[np.cumsum(b_sizes) - 1] += 2
-            of_group = np.arange(len(a_sizes))
-            order = np.argsort(np.concatenate([np.repeat(2 * of_group, a_sizes), np.repeat(2 * of_group + 1, b_sizes)]), kind="stable")
-            texts = written[0].take(pa.array(np.concatenate([a, b])[order]))
-            stops = np.concatenate([[0], np.cumsum(a_sizes + b_sizes)])[groups]
-            offsets = np.frombuffer(texts.buffers()[1], np.int64)[stops] if len(texts) else stops
-            data = memoryview(texts.buffers()[2] or b"")
-            found += [hashlib.sha256(data[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(offsets, offsets[1:])]
-        return pa.array(found, pa.string())
-
-    return digest.asNondeterministic()(alignment)
+    others, is_long = docs.drop(into).columns, _is_long(text, range_bytes)
+    short = docs.where(~is_long).select(*others, aligned.asNondeterministic()(F.col(text).cast("binary")).alias(into))
+    return short.unionByName(_with_long(docs.where(is_long), make_pairs, text, into, range_bytes).select(*others, into))
+
+
+class GroupWriter:
+    """SHA-256 of a text's groups written as ``a1,a2|b1;a3|b2,b3``, in lower-case hex; '' without tokens."""
+
+    def __init__(self) -> None:
+        # Every id with each mark that may follow it.
+        self._written = pa.array((f"{n}{mark}".encode() for n in range(1 << 17) for mark in ",|;"), pa.large_binary())
+
+    def digests(self, alignments: pa.Array) -> list[str]:
+        (a, b, a_sizes, b_sizes), _, _, groups = _flat(alignments)
+        # Three times the id, and 0, 1 or 2 for the mark: the last token of a side's group has a stronger one.
+        a, b = a * 3, b * 3
+        a[np.cumsum(a_sizes) - 1] += 1
+        b[np.cumsum(b_sizes) - 1] += 2
+        of_group = np.arange(len(a_sizes))
+        order = np.argsort(np.concatenate([np.repeat(2 * of_group, a_sizes), np.repeat(2 * of_group + 1, b_sizes)]), kind="stable")
+        texts = self._written.take(pa.array(np.concatenate([a, b])[order]))
+        stops = np.concatenate([[0], np.cumsum(a_sizes + b_sizes)])[groups]
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[stops] if len(texts) else stops
+        data = memoryview(texts.buffers()[2] or b"")
+        return [hashlib.sha256(data[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(offsets, offsets[1:])]
 
 
 def _flat(alignments: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -297,48 +306,67 @@ def link_pairs(alignments: pa.Array) -> Links:
     return Links(pairs, np.bincount(place, minlength=len(pairs)), place, times, np.searchsorted(codes, np.arange(len(alignments) + 1) * len(pairs)))
 
 
-_SLAB = "pairs array<bigint>, texts array<bigint>, place array<int>, times array<int>, stops array<int>"
+_RATED = ("n_a", "n_b", "n_groups", "groups_sha256")
+_SLAB = "rated array<struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups_sha256: string>>, " \
+        "pairs array<bigint>, texts array<bigint>, place array<int>, times array<int>, stops array<int>"
+
 
+def _slab(held: pa.RecordBatch, alignments: pa.Array, writer: GroupWriter) -> pa.RecordBatch:
+    """One row for some texts: their other columns, figures and links, with each id pair named once."""
+    links = link_pairs(alignments)
+    sizes = [pc.list_value_length(alignments.field(c)).cast(pa.int64()) for c in ("a", "b", "a_sizes")]
+    columns = [pa.StructArray.from_arrays(held.columns, held.schema.names),
+               pa.StructArray.from_arrays([*sizes, pa.array(writer.digests(alignments), pa.string())], _RATED),
+               *[pa.array(v, t) for v, t in zip(links, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))]]
+    return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["held", "rated", *Links._fields])
 
-def rate_links(aligned: DataFrame, alignment: str = "alignment", into: str = "links") -> DataFrame:
-    """Replace the column ``alignment`` by a struct ``into``: n_links, n_best and count_sum.
 
-    Every token is linked with every token of the other side in its group.  An id pair counts as many
-    texts as hold it linked, repeated rows each.  ``count_sum`` adds the counts of a text's links, and
-    ``n_best`` counts the links whose pair is the commonest, ties included, of all with its id on side a.
+def rate_alignment(docs: DataFrame, tokenizer_file: str, model_file: str, text: str = "text", into: str = "alignment",
+                   range_bytes: int = 1 << 16) -> DataFrame:
+    """Align texts as ``align`` does, and replace the column ``text`` by a struct ``into`` of figures.
+
+    It has n_a, n_b, n_groups, groups_sha256, n_links, n_best and count_sum.  Every token is linked with every token
+    of the other side in its group.  An id pair counts as many texts as hold it linked, repeated rows each.
+    ``count_sum`` adds the counts of a text's links, and ``n_best`` counts the links whose pair is the commonest, ties
+    included, of all with its id on side a.
 
     Texts are stored in slabs that name each of their id pairs once, so only a slab's distinct pairs are counted
     and joined with the totals.
     """
+    make_pairs, others = _maker(docs.sparkSession, tokenizer_file, model_file), docs.drop(text, into).columns
+    body, aligned = free_name("body", docs), free_name("aligned", docs)
+    writers: list[GroupWriter] = []
+
     def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not writers:
+            writers.append(GroupWriter())
         for batch in batches:
-            lengths = pc.list_value_length(batch[alignment].field("a")).to_numpy(zero_copy_only=False).astype(np.int64)
-            slab = np.cumsum(lengths) // 2_000_000
-            for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(slab)) + 1):
-                rows = batch.slice(part[0], len(part)) if len(part) else batch.slice(0, 0)
-                others = [c for c in rows.schema.names if c != alignment]
-                held = pa.StructArray.from_arrays([rows[c] for c in others], others)
-                links = link_pairs(rows[alignment])
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), held),
-                                       *[pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v, t)) for v, t in zip(links, types)]],
-                                      ["held", *Links._fields])
+            if aligned in batch.schema.names:
+                for n in range(len(batch)):
+                    yield _slab(batch.slice(n, 1).select(others), batch[aligned].slice(n, 1), writers[0])
+                continue
+            done = 0
+            for part in slices(batch[body], _SLICE):
+                yield _slab(batch.slice(done, len(part)).select(others), _alignments(make_pairs(), part), writers[0])
+                done += len(part)
 
     @F.arrow_udf("array<struct<n_links: bigint, n_best: bigint, count_sum: bigint>>")
     def rate(place: pa.Array, times: pa.Array, stops: pa.Array, totals: pa.Array) -> pa.Array:
-        found = []
+        kind = pa.struct([(c, pa.int64()) for c in ("n_links", "n_best", "count_sum")])
+        found = [pa.array([], kind)]
         for at, n, stop, total in zip(place, times, stops, totals):
             at, n, stop = (x.values.to_numpy().astype(np.int64) for x in (at, n, stop))
             known = total.values if total.is_valid else pa.array([], total.type.value_type)
             count, best = (known.field(c).to_numpy(zero_copy_only=False)[at].astype(np.int64) for c in ("count", "best"))
             sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[stop]) for v in (n, n * best, n * count)]
-            found.append(pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in sums], ["n_links", "n_best", "count_sum"]))
-        sizes = np.concatenate([[0], np.cumsum([len(f) for f in found])])
-        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.concat_arrays(found)) if found else pa.array([], pa.list_(
-            pa.struct([(c, pa.int64()) for c in ("n_links", "n_best", "count_sum")])))
-
-    held = aligned.drop(alignment).schema.simpleString()
-    stored = store(aligned.mapInArrow(slabs, f"held array<{held}>, {_SLAB}").withColumn("slab", F.monotonically_increasing_id()), "token-links")
+            found.append(pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in sums], fields=list(kind)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([len(f) for f in found]), pa.int32()), pa.concat_arrays(found))
+
+    is_long = _is_long(text, range_bytes)
+    schema = f"held array<{docs.select(*others).schema.simpleString()}>, {_SLAB}"
+    short = docs.where(~is_long).select(*others, F.col(text).cast("binary").alias(body)).mapInArrow(slabs, schema)
+    long = _with_long(docs.where(is_long), make_pairs, text, aligned, range_bytes).select(*others, aligned).mapInArrow(slabs, schema)
+    stored = store(short.unionByName(long).withColumn("slab", F.monotonically_increasing_id()), "token-links")
     known = stored.select("slab", F.posexplode(F.arrays_zip("pairs", "texts")).alias("at", "p")).select("slab", "at", "p.pairs", "p.texts")
     counts = known.groupBy("pairs").agg(F.sum("texts").alias("count"))
     a = F.shiftright("pairs", 32).alias("a")
@@ -346,7 +374,7 @@ def rate_links(aligned: DataFrame, alignment: str = "alignment", into: str = "li
     totals = store(counts.select(a, "pairs", "count").join(most, "a").select("pairs", "count", (F.col("count") == F.col("most")).alias("best")), "pair-counts")
     by_slab = (known.join(totals, "pairs").groupBy("slab")
                .agg(F.sort_array(F.collect_list(F.struct("at", "count", "best"))).alias("totals")))  # bounded by the size of a slab
-    rated = (stored.drop("pairs", "texts").join(by_slab, "slab", "left")
-             .select("held", rate.asNondeterministic()("place", "times", "stops", "totals").alias("links")))
-    row = rated.select(F.explode(F.arrays_zip("held", "links")).alias("row"))
-    return row.select("row.held.*", F.col("row.links").alias(into))
+    links = (stored.drop("pairs", "texts").join(by_slab, "slab", "left")
+             .select("held", "rated", rate.asNondeterministic()("place", "times", "stops", "totals").alias("links")))
+    row = links.select(F.explode(F.arrays_zip("held", "rated", "links")).alias("row"))
+    return row.select("row.held.*", F.struct("row.rated.*", "row.links.*").alias(into))

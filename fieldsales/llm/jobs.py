@@ -138,11 +138,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how common the id pairs are that this links."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    both, links = F.col("alignment"), F.col("links")
-    aligned = alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).select(
-        "doc_id", F.size(both["a"]).cast("long").alias("n_a"), F.size(both["b"]).cast("long").alias("n_b"),
-        F.size(both["a_sizes"]).cast("long").alias("n_groups"), alignment.groups_digest(both).alias("groups_sha256"), "alignment")
-    return alignment.rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "links.*", "groups_sha256")
+    rated = alignment.rate_alignment(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    figures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return rated.select("doc_id", *[F.col("alignment")[name].alias(name) for name in figures])
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

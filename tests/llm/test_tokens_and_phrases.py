@@ -85,18 +85,25 @@ def test_alignment_and_links_equal_a_plain_version(spark, range_bytes):
     counts, best = Counter(pair for found in links for pair in found), defaultdict(int)
     for (x, _), n in counts.items():
         best[x] = max(best[x], n)
-    aligned = alignment.align(documents(spark, values), BYTES_FILE, PIECES_FILE, range_bytes=range_bytes)
-    rated = alignment.rate_links(aligned.withColumn("digest", alignment.groups_digest(F.col("alignment")))).collect()
+    docs = documents(spark, values)
+    for row in alignment.align(docs, BYTES_FILE, PIECES_FILE, range_bytes=range_bytes).collect():
+        left, right = iter(row.alignment.a), iter(row.alignment.b)
+        assert [([next(left) for _ in range(n)], [next(right) for _ in range(m)])
+                for n, m in zip(row.alignment.a_sizes, row.alignment.b_sizes)] == groups[row.slab]
+    rated = alignment.rate_alignment(docs, BYTES_FILE, PIECES_FILE, range_bytes=range_bytes).collect()
     assert sorted(r.slab for r in rated) == list(range(len(values)))
     for row in rated:
         mine, written = links[row.slab], ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups[row.slab])
-        assert row.digest == (hashlib.sha256(written.encode()).hexdigest() if written else "")
-        assert tuple(row.links) == (sum(mine.values()), sum(n for p, n in mine.items() if counts[p] == best[p[0]]),
+        assert tuple(row.alignment) == (
+            sum(len(x) for x, _ in groups[row.slab]), sum(len(y) for _, y in groups[row.slab]), len(groups[row.slab]),
+            hashlib.sha256(written.encode()).hexdigest() if written else "",
+            sum(mine.values()), sum(n for p, n in mine.items() if counts[p] == best[p[0]]),
                                     sum(n * counts[p] for p, n in mine.items()))
 
 
 def test_alignment_of_no_texts(spark):
-    assert alignment.rate_links(alignment.align(documents(spark, []), BYTES_FILE, PIECES_FILE)).count() == 0
+    assert alignment.align(documents(spark, []), BYTES_FILE, PIECES_FILE).count() == 0
+    assert alignment.rate_alignment(documents(spark, []), BYTES_FILE, PIECES_FILE).count() == 0
 
 
 def plain_collocations(rows, threshold, most):
