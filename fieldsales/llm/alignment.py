@@ -37,7 +37,7 @@ from fieldsales.llm.tokencount import byte_symbols
 
 ALIGNMENT = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
 _FAN_IN = 8
-_SLICE = 2 << 20  # bytes of text taken at once
+_SLICE = 1 << 20  # bytes of text taken at once
 
 
 class Fragment(NamedTuple):
@@ -58,7 +58,7 @@ class Fragment(NamedTuple):
 class TokenPairs:
     """Both token sequences of texts, from a tokenizer definition (JSON) and a serialized SentencePiece model."""
 
-    def __init__(self, definition: str, model: bytes, most_words: int = 150_000):
+    def __init__(self, definition: str, model: bytes, most_words: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a, self._b = Tokenizer.from_str(definition), PieceEncoder(model)
         self._a.encode_special_tokens = True
@@ -365,8 +365,9 @@ def rate_alignment(docs: DataFrame, tokenizer_file: str, model_file: str, text:
     is_long = _is_long(text, range_bytes)
     schema = f"held array<{docs.select(*others).schema.simpleString()}>, {_SLAB}"
     short = docs.where(~is_long).select(*others, F.col(text).cast("binary").alias(body)).mapInArrow(slabs, schema)
-    long = _with_long(docs.where(is_long), make_pairs, text, aligned, range_bytes).select(*others, aligned).mapInArrow(slabs, schema)
-    stored = store(short.unionByName(long).withColumn("slab", F.monotonically_increasing_id()), "token-links")
+    # Stored first, so that a task has one Python worker at a time.
+    long = store(_with_long(docs.where(is_long), make_pairs, text, aligned, range_bytes).select(*others, aligned), "long-alignments")
+    stored = store(short.unionByName(long.mapInArrow(slabs, schema)).withColumn("slab", F.monotonically_increasing_id()), "token-links")
     known = stored.select("slab", F.posexplode(F.arrays_zip("pairs", "texts")).alias("at", "p")).select("slab", "at", "p.pairs", "p.texts")
     counts = known.groupBy("pairs").agg(F.sum("texts").alias("count"))
     a = F.shiftright("pairs", 32).alias("a")
