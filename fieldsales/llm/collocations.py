@@ -81,21 +81,22 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
     of_lang, of_word = np.divmod(codes, len(coded.dictionary))
     spelled = coded.dictionary.take(pa.array(of_word))
     places = np.arange(len(word))
-    for length in range(1, longest + 1):
+    # A phrase joins one scan after its subphrases at the earliest.
+    for length in range(1, min(longest, scan + 1) + 1):
         if length > 1:
             hashed = _hashes(spoken.dictionary, of_lang, spelled)  # as xxhash64 in _marks
             # The first scan before which each had reached the threshold.
             since = np.full(len(hashed), scan + 1)
             for number in sorted(reached, reverse=True):
                 since[reached[number].has(hashed)] = number
-            since = since[phrase]
+            since = np.maximum(since, joined)[phrase]  # a shared bit may mark a phrase before it is counted itself
             # Both subphrases start at known places of the same piece, one word apart.
             pair = np.flatnonzero((np.diff(places) == 1) & (np.maximum(since[:-1], since[1:]) <= scan))
             pair = pair[piece[places[pair]] == piece[places[pair] + length - 1]]
             codes, first, phrase_next, n = np.unique(phrase[pair] * len(hashed) + phrase[pair + 1], return_index=True, return_inverse=True, return_counts=True)
             left = phrase[pair][first]
             last = word[places[pair][first] + length - 1]
-            of_lang, joined = of_lang[left], np.maximum(since[pair], since[pair + 1])[first]
+            of_lang, joined = of_lang[left], np.maximum(np.maximum(since[pair], since[pair + 1])[first], length - 1)
             spelled = pc.binary_join_element_wise(spelled.take(pa.array(left)), coded.dictionary.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
             places, phrase = places[pair], phrase_next
         else:
@@ -135,7 +136,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, tex
     table = Replaced("phrase-counts")
     reached = {-1: Marks(bits), 0: Marks(bits)}  # before each scan
     running, finished, totals, scan = None, [], None, 0
-    while scan < shards or (reached[scan].words != reached[scan - shards].words).any():
+    while scan < shards + longest - 1 or (reached[scan].words != reached[scan - shards].words).any():
         known = {n: reached[n] for n in range(max(scan - shards, -1), scan + 1)}
         filters = spark.sparkContext.broadcast(known)  # of fixed size
 

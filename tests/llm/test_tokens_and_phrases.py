@@ -139,11 +139,16 @@ def test_collocations_equal_a_plain_version(spark, shards, bits):
     rows += [("en", None), ("fr", ""), ("en", "hot cup of tea " * 2000), ("de", " .,")]
     docs = spark.createDataFrame(rows, "lang string, text string")
     frequent, _ = collocations.frequent_phrases(docs, 4, shards=shards, bits=bits)
-    assert frequent.groupBy("lang", "phrase").count().where("count > 1").count() == 0
+    plain = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split("[.,;:!?\n\v\f\r]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            found = re.findall("[^ \t]+", piece)
+            plain[lang or "und"].update(" ".join(found[i:i + k]) for k in (1, 2, 3) for i in range(len(found) - k + 1))
+    counted = frequent.collect()
+    assert len(counted) == len({(r.lang, r.phrase) for r in counted})
+    assert {(r.lang, r.phrase): r.n for r in counted} == {(g, p): n for g, c in plain.items() for p, n in c.items() if n >= 4}
     if bits == 27:
         assert sorted(map(tuple, collocations.collocations(docs, 4, most=30).collect())) == plain_collocations(rows, 4, 30)
-    lengths = Counter(len(r.phrase.split(" ")) for r in frequent.collect())
-    assert set(lengths) == {1, 2, 3}
 
 
 def test_collocation_scores_pass_64_bits(spark):
