@@ -27,6 +27,8 @@ from fieldsales.session import new_work_dir
 
 _BLANKS, _BREAKS = b" \t", b".,;:!?\n\v\f\r"
 _COUNTS = "lang string, phrase string, since int, n long"
+# A phrase's hash is put together from its words', so a task hashes each word once; as in ``_extended``.
+_HASH = "aggregate(split(phrase, ' '), 0L, (h, word) -> (shiftleft(h, 5) | shiftrightunsigned(h, 59)) ^ xxhash64(lang, word))"
 _LENGTH = "(length(phrase) - length(replace(phrase, ' ')) + 1)"  # words hold no space
 
 
@@ -60,7 +62,21 @@ def words_in_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(kinds == 2), starts), np.searchsorted(ends, starts, "right")
 
 
-def _hashes(langs: pa.Array, of_lang: np.ndarray, phrases: pa.Array) -> np.ndarray:
+def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes, the first place of each, the number of the code at every place, and how often each occurs."""
+    coded = pa.array(codes).dictionary_encode()
+    number = coded.indices.to_numpy()
+    first = np.empty(len(coded.dictionary), np.int64)
+    first[number[::-1]] = np.arange(len(codes))[::-1]
+    return coded.dictionary.to_numpy(), first, number, np.bincount(number, minlength=len(first))
+
+
+def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word."""
+    return (hashes << np.uint64(5) | hashes >> np.uint64(59)) ^ words
+
+
+def _word_hashes(langs: pa.Array, of_lang: np.ndarray, phrases: pa.Array) -> np.ndarray:
     seeds = [xxhash.xxh64_intdigest(lang, 42) for lang in langs.to_pylist()]
     return np.fromiter((xxhash.xxh64_intdigest(p, seeds[g]) for p, g in zip(phrases.to_pylist(), of_lang.tolist())), np.uint64, len(phrases))
 
@@ -77,14 +93,14 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
         return
     # A place holds the number of the phrase that starts there; the same words in two languages are two phrases.
     word, lang = coded.indices.to_numpy().astype(np.int64), spoken.indices.to_numpy().astype(np.int64)[text]
-    codes, phrase, n = np.unique(lang * len(coded.dictionary) + word, return_inverse=True, return_counts=True)
+    codes, _, phrase, n = _numbered(lang * len(coded.dictionary) + word)
     of_lang, of_word = np.divmod(codes, len(coded.dictionary))
     spelled = coded.dictionary.take(pa.array(of_word))
-    places = np.arange(len(word))
+    places, single = np.arange(len(word)), phrase
+    hashed = word_hashes = _word_hashes(spoken.dictionary, of_lang, spelled) if scan else None
     # A phrase joins one scan after its subphrases at the earliest.
     for length in range(1, min(longest, scan + 1) + 1):
         if length > 1:
-            hashed = _hashes(spoken.dictionary, of_lang, spelled)  # as xxhash64 in _marks
             # The first scan before which each had reached the threshold.
             since = np.full(len(hashed), scan + 1)
             for number in sorted(reached, reverse=True):
@@ -93,9 +109,10 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
             # Both subphrases start at known places of the same piece, one word apart.
             pair = np.flatnonzero((np.diff(places) == 1) & (np.maximum(since[:-1], since[1:]) <= scan))
             pair = pair[piece[places[pair]] == piece[places[pair] + length - 1]]
-            codes, first, phrase_next, n = np.unique(phrase[pair] * len(hashed) + phrase[pair + 1], return_index=True, return_inverse=True, return_counts=True)
-            left = phrase[pair][first]
-            last = word[places[pair][first] + length - 1]
+            _, first, phrase_next, n = _numbered(phrase[pair].astype(np.int64) * len(hashed) + phrase[pair + 1])
+            left = phrase[pair[first]]
+            end = places[pair[first]] + length - 1
+            last, hashed = word[end], _extended(hashed[left], word_hashes[single[end]])
             of_lang, joined = of_lang[left], np.maximum(np.maximum(since[pair], since[pair + 1])[first], length - 1)
             spelled = pc.binary_join_element_wise(spelled.take(pa.array(left)), coded.dictionary.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
             places, phrase = places[pair], phrase_next
@@ -110,7 +127,7 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
 
 def _add_marks(marks: Marks, counts: DataFrame, threshold: int, bits: int) -> Marks:
     """``marks`` and the phrases that have reached the threshold; brings a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
-    rows = (counts.where(F.col("n") >= threshold).select(F.xxhash64("lang", "phrase").bitwiseAND((1 << bits) - 1).alias("bit"))
+    rows = (counts.where(F.col("n") >= threshold).select(F.expr(_HASH).bitwiseAND((1 << bits) - 1).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("word"))).toArrow()
     added = Marks(bits)
