@@ -93,11 +93,10 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
         return
     # A place holds the number of the phrase that starts there; the same words in two languages are two phrases.
     word, lang = coded.indices.to_numpy().astype(np.int64), spoken.indices.to_numpy().astype(np.int64)[text]
-    codes, _, phrase, n = _numbered(lang * len(coded.dictionary) + word)
+    codes, first, phrase, n = _numbered(lang * len(coded.dictionary) + word)
     of_lang, of_word = np.divmod(codes, len(coded.dictionary))
-    spelled = coded.dictionary.take(pa.array(of_word))
     places, single = np.arange(len(word)), phrase
-    hashed = word_hashes = _word_hashes(spoken.dictionary, of_lang, spelled) if scan else None
+    hashed = word_hashes = _word_hashes(spoken.dictionary, of_lang, coded.dictionary.take(pa.array(of_word))) if scan else None
     # A phrase joins one scan after its subphrases at the earliest.
     for length in range(1, min(longest, scan + 1) + 1):
         if length > 1:
@@ -110,24 +109,25 @@ def count_phrases(langs: pa.Array, texts: pa.Array, longest: int, reached: dict[
             pair = np.flatnonzero((np.diff(places) == 1) & (np.maximum(since[:-1], since[1:]) <= scan))
             pair = pair[piece[places[pair]] == piece[places[pair] + length - 1]]
             _, first, phrase_next, n = _numbered(phrase[pair].astype(np.int64) * len(hashed) + phrase[pair + 1])
-            left = phrase[pair[first]]
-            end = places[pair[first]] + length - 1
-            last, hashed = word[end], _extended(hashed[left], word_hashes[single[end]])
-            of_lang, joined = of_lang[left], np.maximum(np.maximum(since[pair], since[pair + 1])[first], length - 1)
-            spelled = pc.binary_join_element_wise(spelled.take(pa.array(left)), coded.dictionary.take(pa.array(last)), pa.scalar(b" ", pa.large_binary()))
+            found = pair[first]
+            left, first = phrase[found], places[found]
+            hashed = _extended(hashed[left], word_hashes[single[first + length - 1]])
+            of_lang, joined = of_lang[left], np.maximum(np.maximum(since[found], since[found + 1]), length - 1)
             places, phrase = places[pair], phrase_next
         else:
             joined = np.zeros(len(codes), np.int64)
         if not len(places):
             return
-        kept = pa.array(joined > scan - cycle)
-        yield pa.record_batch([spoken.dictionary.take(pa.array(of_lang)).filter(kept), spelled.filter(kept).cast(pa.binary()).cast(pa.string()),
-                               pa.array(joined, pa.int32()).filter(kept), pa.array(n, pa.int64()).filter(kept)], ["lang", "phrase", "since", "n"])
+        kept = np.flatnonzero(joined > scan - cycle)  # only these are spelled out
+        spelled = [coded.dictionary.take(pa.array(word[first[kept] + i])) for i in range(length)]
+        yield pa.record_batch([spoken.dictionary.take(pa.array(of_lang[kept])),
+                               pc.binary_join_element_wise(*spelled, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string()),
+                               pa.array(joined[kept], pa.int32()), pa.array(n[kept], pa.int64())], ["lang", "phrase", "since", "n"])
 
 
-def _add_marks(marks: Marks, counts: DataFrame, threshold: int, bits: int) -> Marks:
-    """``marks`` and the phrases that have reached the threshold; brings a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
-    rows = (counts.where(F.col("n") >= threshold).select(F.expr(_HASH).bitwiseAND((1 << bits) - 1).alias("bit"))
+def _add_marks(marks: Marks, frequent: DataFrame, bits: int) -> Marks:
+    """``marks`` and the phrases of ``frequent``; brings a bitmap of at most 2 to the power of ``bits`` - 6 rows."""
+    rows = (frequent.select(F.expr(_HASH).bitwiseAND((1 << bits) - 1).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("word"))).toArrow()
     added = Marks(bits)
@@ -165,13 +165,14 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, longest: int = 3, tex
                     done += len(part)
 
         found = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, _COUNTS)
-        counts = table.store((running.unionByName(found) if running else found).groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n")))
+        counts = table.store((running.unionByName(found) if running else found).groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n")),
+                             **{"parquet.enable.dictionary#phrase": "false"})  # each phrase occurs once
         filters.destroy()
-        reached[scan + 1] = _add_marks(reached[scan], counts.where(f"{_LENGTH} < {longest}"), threshold, bits)
+        reached[scan + 1] = _add_marks(reached[scan], counts.where(F.col("n") >= threshold).where(f"{_LENGTH} < {longest}"), bits)
         # What has been counted in every shard leaves.
         complete = F.col("since") <= scan + 1 - shards
-        if scan == shards - 1:
-            totals = store(counts.where(f"{_LENGTH} = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
+        if scan == shards - 1:  # only single words are counted since the first scan
+            totals = store(counts.where("since = 0").groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
         finished.append(store(counts.where(complete & (F.col("n") >= threshold)).drop("since"), "frequent-phrases"))
         running = counts.where(~complete)
         scan += 1

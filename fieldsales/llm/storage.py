@@ -38,11 +38,11 @@ class Replaced:
         self._name = name
         self._path: str | None = None
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, **options: str) -> DataFrame:
         spark, old = df.sparkSession, self._path
         path = new_work_dir(spark, self._name)
         with _shuffles_freed(spark):
-            df.write.parquet(path)
+            df.write.options(**options).parquet(path)
         self._remove(spark, old)
         self._path = path
         return spark.read.parquet(path)
