@@ -14,17 +14,28 @@ from fieldsales.functions import strip_ws
 MONEY = "decimal(28,2)"
 
 
-def _matched_orders(matched: DataFrame) -> DataFrame:
-    return (matched.where(F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(
-                F.count("*").alias("matched_rows"),
-                F.count_distinct("visit_id").alias("visits"),
-                F.count_distinct("sales_rep_final").alias("visiting_reps")))
+def credited_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders that the keyed match gives to any visit, with the number of those visits and of their reps.
 
+    Visits are counted per shop and rep before they meet the orders, so a busy shop gives a row per order and
+    rep, not one per order and visit.  A visit without a rep counts for the order's rep.
+    """
+    def per_rep(visits: DataFrame, key: str, order_key: str) -> DataFrame:
+        return (visits.where(F.col(key) != "").groupBy("report_date", F.col(key).alias(order_key), F.col("sales_rep").alias("visiting_rep"))
+                .agg(F.count("*").alias("visits")))
 
-def orders_counted_twice(matched: DataFrame, called: DataFrame) -> DataFrame:
-    """Orders credited both to a visit (matched) and to a call."""
-    return called.join(_matched_orders(matched), "order_id", "inner")
+    codes = orders.select("report_date", F.col("customer_code").alias("erp_code")).where("erp_code != ''").distinct()
+    without_code = visits.join(codes, ["report_date", "erp_code"], "left_anti")
+    slim = orders.select("report_date", "order_id", "order_value", "sales_rep", "customer_code", "customer_name")
+    credits = (slim.join(per_rep(visits, "erp_code", "customer_code"), ["report_date", "customer_code"])
+               .unionByName(slim.join(per_rep(without_code, "customer_name", "customer_name"), ["report_date", "customer_name"])))
+    return credits.groupBy("report_date", "order_id", "order_value").agg(
+        F.sum("visits").alias("visits"), F.count_distinct(F.coalesce("visiting_rep", "sales_rep")).alias("visiting_reps"))
+
+
+def orders_counted_twice(credited: DataFrame, called: DataFrame) -> DataFrame:
+    """Orders credited both to a visit (``credited``) and to a call."""
+    return called.join(credited.select("order_id", F.col("visits").alias("matched_rows"), "visiting_reps"), "order_id")
 
 
 def orders_counted_nowhere(matched_ids: DataFrame, called: DataFrame, orders: DataFrame) -> DataFrame:
@@ -33,17 +44,12 @@ def orders_counted_nowhere(matched_ids: DataFrame, called: DataFrame, orders: Da
             .join(called.select("order_id"), "order_id", "left_anti"))
 
 
-def repeat_visit_fanout(matched: DataFrame) -> DataFrame:
-    """Orders carried by two or more matched rows, and the value counted beyond once."""
-    per_order = (matched.where(F.col("order_id").isNotNull())
-                 .groupBy("report_date", "order_id").agg(
-                     F.count("*").alias("times_counted"),
-                     F.count_distinct("visit_id").alias("visits"),
-                     F.count_distinct("sales_rep_final").alias("reps"),
-                     F.first("order_value").alias("order_value")))
-    return (per_order.where(F.col("times_counted") >= 2)
-            .withColumn("extra_value",
-                        (F.col("order_value") * (F.col("times_counted") - 1)).cast("decimal(38,2)")))
+def repeat_visit_fanout(credited: DataFrame) -> DataFrame:
+    """Orders credited to two or more visits, and the value counted beyond once."""
+    return (credited.where(F.col("visits") >= 2)
+            .select("report_date", "order_id", F.col("visits").alias("times_counted"), "visits",
+                    F.col("visiting_reps").alias("reps"), "order_value",
+                    (F.col("order_value") * (F.col("visits") - 1)).cast("decimal(38,2)").alias("extra_value")))
 
 
 def channel_mix(orders: DataFrame, matched_ids: DataFrame, called: DataFrame) -> DataFrame:

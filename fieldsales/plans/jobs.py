@@ -343,10 +343,6 @@ def page_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
-def _distinct_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return landed(spark, data_dir, name).distinct()
-
-
 def sanitize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     visits_df = landed(spark, data_dir, "visit_feed").select("timesheet_id", "erp_code").distinct()
     orders_df = landed(spark, data_dir, "order_feed").select("id", "customer_code").distinct()
@@ -388,7 +384,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_counted_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Day(spark, data_dir)
-    return audits.orders_counted_twice(d.matched(), d.called()).select(
+    return audits.orders_counted_twice(audits.credited_orders(d.visits, d.orders), d.called()).select(
         "report_date", "order_id", "matched_rows", "visiting_reps", "sales_rep", "customer_called", "order_value")
 
 
@@ -399,8 +395,8 @@ def orders_counted_nowhere(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_visit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.repeat_visit_fanout(Day(spark, data_dir).matched()).select(
-        "report_date", "order_id", "times_counted", "visits", "reps", "order_value", "extra_value")
+    d = Day(spark, data_dir)
+    return audits.repeat_visit_fanout(audits.credited_orders(d.visits, d.orders))
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,19 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Landed records of one table from a folder of Parquet or JSON Lines files.
-
-    JSON is read in FAILFAST mode: a record that does not fit the schema fails
-    the job rather than being skipped.
-    """
-    schema = schemas.TABLES[name]
-    reader = spark.read.schema(schema)
-    if fmt == "json":
-        return reader.option("mode", "FAILFAST").json(path)
-    return reader.format(fmt).load(path)
-
-
 def require_filled(df: DataFrame, columns) -> DataFrame:
     """Fail the job on a record missing a column it must always carry."""
     checks = [F.assert_true(F.col(c).isNotNull(), f"landed record without {c}") for c in columns]
@@ -39,13 +26,6 @@ def require_filled(df: DataFrame, columns) -> DataFrame:
     return df.where(F.coalesce(*checks).isNull())
 
 
-def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows landed more than once collapse to one, after projecting to the columns needed."""
-    if columns:
-        df = df.select(*columns)
-    return df.distinct()
-
-
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all cores before CPU-heavy parsing when it arrives in fewer partitions.
 
