@@ -25,7 +25,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 
 def byte_symbols() -> list[str]:
@@ -125,29 +126,38 @@ class ChunkMap(NamedTuple):
 class TokenCounter:
     """Counts the tokens of texts as the tokenizer of the given JSON definition does, special tokens inside texts included."""
 
-    def __init__(self, definition: str, chunk_bytes: int = 1 << 16, most_words: int = 1_000_000, most_states: int = 300_000):
+    def __init__(self, definition: str, chunk_bytes: int = 1 << 16, most_words: int = 1_000_000, most_states: int = 300_000,
+                 longest_kept: int = 100):
         model = json.loads(definition)
         splits = next(p for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self._pieces = regex.compile(splits["pattern"]["Regex"]).findall
+        self._split = Split(Regex(splits["pattern"]["Regex"]), splits["behavior"].lower(), splits["invert"]).pre_tokenize_str
         self._special = regex.compile("|".join(regex.escape(t["content"]) for t in model["added_tokens"]) or r"(?!)")
         self._normal = Tokenizer.from_str(definition).normalizer.normalize_str
         self._transducer = Transducer(model["model"]["merges"], model["model"]["end_of_word_suffix"])
         self._chunk, self._most_words, self._most_states = chunk_bytes, most_words, most_states
+        self._longest_kept = longest_kept  # bytes of a word whose count is remembered
         self._words: dict[bytes, int] = {}
 
     def _word(self, word: bytes) -> int:
         known = self._words.get(word)
         if known is None:
-            if len(self._words) >= self._most_words:
-                self._words.clear()
             if len(self._transducer.moves) >= self._most_states:
                 self._transducer.reset()
-            text = word.decode("utf-8", "replace")
-            parts = self._special.split(text)
-            known = self._words[word] = len(parts) - 1 + sum(
-                self._transducer.count(piece.encode()) for part in parts if part for piece in self._pieces(self._normal(part)))
+            known = self._count_word(word)
+            if len(word) <= self._longest_kept:
+                if len(self._words) >= self._most_words:
+                    self._words.clear()
+                self._words[word] = known
         return known
 
+    def _count_word(self, word: bytes) -> int:
+        if word.isalpha():  # ASCII letters only: one piece, which the tokenizer merely lower-cases
+            return self._transducer.count(word.lower())
+        parts = self._special.split(word.decode("utf-8", "replace"))
+        # Which characters are letters depends on a library's Unicode version, so the tokenizer's own one splits.
+        return len(parts) - 1 + sum(self._transducer.count(piece.encode())
+                                    for part in parts if part for piece, _ in self._split(self._normal(part)))
+
     def map_chunk(self, chunk: bytes) -> ChunkMap:
         words = chunk.split()
         if len(words) < 2 and not chunk[:1].isspace() and not chunk[-1:].isspace():
@@ -174,7 +184,11 @@ class TokenCounter:
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """Tokens of each whole text without begin or end tokens; a null text has none."""
+    """Tokens of each whole text without begin or end tokens.
+
+    Null and empty texts have none, repeated rows get equal counts, and a very long
+    text is counted to its end.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())  # one file of fixed size
     counters: list[TokenCounter] = []

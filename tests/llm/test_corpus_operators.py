@@ -153,6 +153,16 @@ def test_token_counts_do_not_depend_on_the_chunks():
         assert counter.count(text.encode()) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_token_counts_know_the_same_letters_as_the_tokenizer():
+    """Newer Unicode versions turn some marks and unassigned characters into letters, which no longer split words."""
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        definition = f.read()
+    library, counter = Tokenizer.from_str(definition), tokencount.TokenCounter(definition)
+    for code in (*range(1, 0x3000), *range(0xA000, 0xABFF), *range(0x10000, 0x12000)):
+        text = f"a{chr(code)}b"
+        assert counter.count(text.encode()) == len(library.encode(text, add_special_tokens=False).ids), hex(code)
+
+
 def test_token_records_round_trip(spark, docs, texts, tmp_path):
     library = Tokenizer.from_file(tokenizer_path())
     expected = {i: library.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
