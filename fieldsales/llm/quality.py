@@ -94,12 +94,19 @@ def _logits(model: Model, rows: list[np.ndarray]) -> np.ndarray:
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Factor and offset that make the logits likeliest, by Newton steps with a slight pull to (1, 0)."""
+    """Factor and offset that make the logits likeliest, by Newton steps with a slight pull to (1, 0).
+
+    A step that would make them less likely is shortened; far from the best values, full steps can run away.
+    """
     x, scale = np.stack([logits, np.ones_like(logits)], 1), np.array([1.0, 0.0])
+    loss = lambda s: np.logaddexp(0, (1 - 2 * labels) * (x @ s)).sum() + ((s - [1, 0]) ** 2).sum() / 2
     for _ in range(20):
         p = sigmoid(x @ scale)
         slope = x.T @ (p - labels) + (scale - [1, 0])
-        scale -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and loss(scale - step) > loss(scale):
+            step /= 2
+        scale -= step
     return float(scale[0]), float(scale[1])
 
 

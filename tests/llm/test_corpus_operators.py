@@ -311,6 +311,15 @@ def test_quality_is_learned_from_both_views(spark):
     assert all(0 <= s <= 1 for s in by_id(quality.score(odd, model), "quality").values())
 
 
+def test_calibration_tempers_a_classifier_that_is_sure_but_wrong():
+    """Scores must say less than the classifier does, not a thousand times more."""
+    labels = np.array([1] * 300 + [0] * 100)
+    logits = np.where(labels == 1, 12.0, -12.0)
+    logits[:3] = -12.0
+    factor, offset = quality._calibrate(logits, labels)
+    assert 0 < factor < 1 and ((factor * logits + offset > 0) == (labels == 1)).sum() == 397
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
