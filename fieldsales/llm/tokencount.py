@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
+# Latin, Cyrillic, kana, Chinese and Korean characters: all Unicode versions in use agree which of them are letters.
+_SETTLED = regex.compile(r"[\x00-\u024F\u0400-\u0481\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]*").fullmatch
+
 
 def byte_symbols() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
@@ -130,6 +133,7 @@ class TokenCounter:
                  longest_kept: int = 100):
         model = json.loads(definition)
         splits = next(p for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self._pieces = regex.compile(splits["pattern"]["Regex"]).findall
         self._split = Split(Regex(splits["pattern"]["Regex"]), splits["behavior"].lower(), splits["invert"]).pre_tokenize_str
         self._special = regex.compile("|".join(regex.escape(t["content"]) for t in model["added_tokens"]) or r"(?!)")
         self._normal = Tokenizer.from_str(definition).normalizer.normalize_str
@@ -154,9 +158,14 @@ class TokenCounter:
         if word.isalpha():  # ASCII letters only: one piece, which the tokenizer merely lower-cases
             return self._transducer.count(word.lower())
         parts = self._special.split(word.decode("utf-8", "replace"))
-        # Which characters are letters depends on a library's Unicode version, so the tokenizer's own one splits.
-        return len(parts) - 1 + sum(self._transducer.count(piece.encode())
-                                    for part in parts if part for piece, _ in self._split(self._normal(part)))
+        return len(parts) - 1 + sum(self._transducer.count(piece.encode()) for part in parts if part for piece in self._cut(part))
+
+    def _cut(self, text: str) -> list[str]:
+        """The pieces that the tokenizer merges each on its own."""
+        normal = text.lower() if text.isascii() else self._normal(text)
+        if _SETTLED(normal):
+            return self._pieces(normal)
+        return [piece for piece, _ in self._split(normal)]  # slower, but knows the tokenizer's own letters
 
     def map_chunk(self, chunk: bytes) -> ChunkMap:
         words = chunk.split()
