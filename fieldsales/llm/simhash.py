@@ -75,7 +75,8 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     visits = prints.select(F.col("fp").alias("b"), F.explode(F.concat(*anchors)).alias("at"))
     homes, visits = homes.select("a", "at.*"), visits.select("b", "at.*")
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (homes.join(visits, ["block", "anchor"]).where((F.col("a") < F.col("b")) & (differ <= max_bits))
+    # A fingerprint makes dozens of rows here, far more than its stored size suggests, so neither side may be broadcast.
+    return (homes.hint("merge").join(visits, ["block", "anchor"]).where((F.col("a") < F.col("b")) & (differ <= max_bits))
             .select("a", "b"))
 
 

@@ -136,6 +136,12 @@ def test_anchors_miss_no_link(spark, max_bits):
     assert {tuple(r) for r in found} == expected
 
 
+def test_rows_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.near_links(spark.range(100).select(F.xxhash64("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs, texts):
     library = Tokenizer.from_file(tokenizer_path())
     counts = by_id(docs.withColumn("tokens", tokencount.token_count(spark, F.col("text"), tokenizer_path())), "tokens")
