@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     and joined back, so a node with very many links stays spread over tasks.
     Every round's links are a table in the shared work folder.
     """
-    pairs = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .where("a != b").distinct())
+    # Written once, as each round reads its links several times.
+    pairs = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .where("a != b").distinct(), "components")
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
