@@ -183,6 +183,14 @@ def test_rewritten_day_keeps_nothing_of_reps_who_left(spark, tmp_path):
     assert kept(again) == [(DAY, ""), (DAY, "Ana")] and again.count() == 6
 
 
+def test_folders_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "rows"
+    df = spark.range(40).selectExpr("date_add(date'2026-03-01', cast(id % 4 as int)) AS report_date", "concat('r', id % 5) AS rep", "id")
+    write_days(df, str(path), sub_partitions=["rep"], sort_within=["id"])
+    assert len({f.name[:10] for f in path.rglob("part-*.parquet")}) > 1
+    assert sorted(r.id for r in spark.read.parquet(str(path)).collect()) == list(range(40))
+
+
 def test_text_of_a_day_without_data_goes(spark, tmp_path):
     path, days = str(tmp_path / "text"), spark.createDataFrame([(DAY,), (DAY2,)], "report_date date")
     texts = spark.createDataFrame([(DAY, "one\ntwo"), (DAY2, "three")], "report_date date, document string")
