@@ -280,3 +280,9 @@ def test_detail_text_and_month_table(spark):
     body = ("<tr>" + cell("left", "A &amp; Co") + "".join(cell("right", t) for t in ("1", "1234567.00", "2", "3.00")) + "</tr>"
             '<tr style="background-color:#f2f2f2">' + cell("left", "B &lt;1&gt;") + "".join(cell("right", t) for t in ("1,234", "12480.50", "0", "0.00")) + "</tr>")
     assert row.data_rows == 2 and body in row.html and row.html.count("<th ") == 5
+
+
+def test_pieces_of_names_are_not_broadcast(spark, capsys):
+    shops.similar_names(spark.createDataFrame([("casa azul",), ("casa azull",)], "plain string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
