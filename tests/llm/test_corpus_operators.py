@@ -247,6 +247,21 @@ def test_no_link_is_missed_between_many_cells(spark):
         i: (n - 1, component[i]) for i, n in enumerate(linked.sum(axis=1).tolist())}
 
 
+def test_vectors_are_sent_to_half_of_the_blocks_at_most():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centroids = embeddings.spherical_kmeans(x, 40)
+    home, visited = embeddings.cells_to_visit(x, centroids, embeddings.distances(centroids), 0.9)
+    layout = embeddings.Layout(centroids, np.bincount(home, minlength=40), 400)
+    block = layout.block(np.arange(4000), home)
+    assert layout.blocks == 10 and np.bincount(block).max() < 600
+    sent = layout.sent_to(block, visited)
+    assert sent.sum(axis=1).max() <= 5
+    met = {(int(block[v]), int(to)) for v, to in zip(*np.nonzero(sent))}
+    assert not any((b, a) in met for a, b in met)
+
+
 def test_bins_take_the_largest_pieces_first_where_they_fit_tightest():
     sizes = [(6, "a"), (5, "b"), (4, "c"), (3, "d"), (2, "e"), (12, "f")]
     assert sharding.best_fit_decreasing(sizes, 10) == {"f": 0, "a": 1, "b": 2, "c": 1, "d": 2, "e": 2}
