@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldsales.llm import (contamination, embeddings, mixing, quality, records, sharding, simhash, substrings, tokencount,
+from fieldsales.llm import (contamination, embeddings, mixing, quality, records, sharding, simhash, storage, substrings, tokencount,
                             toxicity)
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -356,6 +357,20 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     assert [df.count() for df in results] == [0] * len(results)
 
 
+def test_python_gets_wide_rows_in_small_batches(spark):
+    wide = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("made up "), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with storage.small_batches(spark, 1 << 20):
+        written = storage.store(wide.mapInArrow(sizes, "size long"), "sizes").collect()
+    assert len(written) > 10 and max(r["size"] for r in written) < 1.2 * (1 << 20)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_record_files_follow_each_other_by_number(spark, tmp_path):
     """Spark writes part-99999 before part-100000, which sorts first as a name."""
     for number, doc_id, ids in ((99_999, 1, [5, 6, 7]), (100_000, 2, [8])):
