@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldsales.llm.storage import small_batches
+
 _HEAD, _BODY, _CHECK = "<QI", "<Bq", "<I"
 _SHORT, _NO_ID = 1, 2
 
@@ -153,9 +155,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str
         return pa.array([pack_record(d.as_py(), np.concatenate([ids, last])) for d, ids in zip(doc_ids, encoded)], pa.binary())
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-     .repartitionByRange(total // bytes_per_file + 1, "doc_id").sortWithinPartitions("doc_id")
-     .select(record.asNondeterministic()("doc_id", "text").cast("string").alias("value")).write.text(folder))
+    with small_batches(docs.sparkSession):
+        (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+         .repartitionByRange(total // bytes_per_file + 1, "doc_id").sortWithinPartitions("doc_id")
+         .select(record.asNondeterministic()("doc_id", "text").cast("string").alias("value")).write.text(folder))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int | None, np.ndarray]]:
@@ -199,8 +202,9 @@ def index_records(spark: SparkSession, folder: str, index_folder: str) -> DataFr
                                   ["file", "byte_offset", "doc_id", "n_tokens", "ids_crc32"])
 
     path = f"{index_folder}/records"
-    (_record_files(spark, folder)
-     .mapInArrow(describe, "file string, byte_offset long, doc_id long, n_tokens long, ids_crc32 long").write.parquet(path))
+    with small_batches(spark):  # a row is a whole file
+        (_record_files(spark, folder)
+         .mapInArrow(describe, "file string, byte_offset long, doc_id long, n_tokens long, ids_crc32 long").write.parquet(path))
     records = spark.read.parquet(path)
     # A row a file.  Part numbers have five digits until they need more, so names alone do not sort.
     in_order = Window.orderBy(F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long"), "file")
