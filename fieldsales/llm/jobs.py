@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.llm import (alignment, collocations, contamination, embeddings, mixing, quality, records, sentencepieces, sharding, simhash,
                             substrings, tokencount, toxicity)
+from fieldsales.llm.storage import small_batches, store
 from fieldsales.session import materialize, new_work_dir
 
 # Weights dealt to the sources in name order, again and again.
@@ -131,8 +132,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     model_file = tokenizer_file("piece_bpe_32k.model")
     encoded = corpus_table(spark, data_dir, "documents").select("doc_id", sentencepieces.encode(spark, F.col("text"), model_file).alias("ids"))
     decoded = encoded.withColumn("decoded", sentencepieces.decode(spark, F.col("ids"), model_file))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    with small_batches(spark):
+        return store(decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")), "piece-digests")
 
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
