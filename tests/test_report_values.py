@@ -109,6 +109,11 @@ def test_documents(spark, folder):
     assert "<p><em>No data available</em></p>" in rows(digest, "html", day=EMPTY)[0][0]
 
 
+def test_long_texts_are_not_read_from_a_stored_table(spark, small_dir):
+    texts = jobs.rep_detail_text(spark, small_dir)
+    assert "document" not in spark.read.parquet(*texts.inputFiles()).columns
+
+
 def test_requests_dates_and_pages(spark, folder):
     assert rows(jobs.date_labels(spark, folder), "request_id", "day_label", "override_label", "time_label") == [
         (1, "Tuesday, 2026-09-01", "Wednesday, 2026-09-02", "07:05 AM"), (2, "Tuesday, 2026-12-01", None, "12:00 PM")]
