@@ -12,10 +12,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldsales import schemas
 from fieldsales.functions import format_money, parse_money
-from fieldsales.operators import calls, clean, detail, ledger, match
+from fieldsales.operators import calls, clean, detail, ledger, legacy, match, summary
 from fieldsales.sources import scans
 
 DAY = dt.date(2026, 3, 2)
@@ -121,6 +122,26 @@ def test_match_fallback_against_brute_force(spark, seed):
     assert +got_value == +want_value
 
 
+def test_old_match_gives_the_same_credit_with_and_without_its_rows(spark):
+    # Made-up records: reps are missing on either side, and blank codes match each other.
+    reps, codes = [None, "Ana", "Bo"], ["", "C1", "C2", None]
+    o = clean.clean_orders(feed(spark, "order_feed", [
+        order(i, rep=reps[i % 3], name=f"Shop {i % 5}", code=codes[i % 4], balance=f"{i}.50") for i in range(1, 40)]))
+    v = clean.clean_visits(feed(spark, "visit_feed", [
+        visit(i, rep=reps[i % 7 % 3], name=f"Shop {i % 6}", code=codes[i % 5 % 4]) for i in range(1, 30)]))
+    rows, credit = legacy.match_positional(v, o), legacy.credited_positional(v, o)
+    called = calls.called_orders(v, o)
+    assert sorted(summary.rep_summary(credit, called).collect()) == sorted(summary.rep_summary(rows, called).collect())
+    assert credit.count() < rows.count()
+
+
+def test_old_match_spreads_the_orders_of_one_code(spark):
+    o = clean.clean_orders(feed(spark, "order_feed", [order(i) for i in range(1, 5001)]))
+    v = clean.clean_visits(feed(spark, "visit_feed", [visit(1)]))
+    rows = legacy.match_positional(v, o).select("row_pos", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.row_pos for r in rows) == list(range(1, 5001)) and len({r.task for r in rows}) > 1
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_called_orders_against_brute_force(spark, seed):
     orders, visits = _random_day(seed)
