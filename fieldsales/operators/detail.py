@@ -3,26 +3,22 @@
 A rep's listing is a sequence of blocks, one per ledger customer in listing
 position: a customer row, then a header and one row per order line (or a
 single no-orders row), then a separator.  Row numbers are computed from the
-block sizes with a running sum over the rep's entries, so no window ever
-spans the lines of a whole rep.  Positions, line numbers and running sums
-are taken blockwise, so a rep or a shop holding a large share of a day's
-orders is spread over many tasks.
+block sizes with a running sum over the rep's entries, and line numbers from
+the line counts of an entry's orders, so no window ever spans order lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.functions import (customer_label, format_money, line_value, parse_decimal,
                                   strip_product_prefix, time_spent_label)
-from fieldsales.operators.sequence import blockwise_running_sum, blockwise_running_sums
 
 SCOPE = ("report_date",)
 QTY = "decimal(18,4)"
-BLOCK = 1024
 
 REPORT_ROW_COLUMNS = ["row_idx", "row_kind", "cell_1", "cell_2", "quantity", "unit_cost", "line_value"]
 
@@ -45,65 +41,48 @@ def project_line_items(items: DataFrame) -> DataFrame:
                                         "quantity", "unit_cost", "line_value", "line_value_text")
 
 
-def _entry_orders(ledger: DataFrame, orders: DataFrame | None, keys) -> tuple[DataFrame, list[str]]:
-    """(entry, order_id, ordering columns) for each order an entry lists, and the ordering columns."""
-    if orders is None:
-        exploded = ledger.select(*keys, F.posexplode("order_ids").alias("_pos", "order_id"))
-        return exploded, ["_pos"]
-    # The same orders the ledger lists (own rep, non-empty name), taken
-    # straight from the order table rather than from the collected id list.
-    listed = (orders.where(F.col("sales_rep").isNotNull() & (F.col("customer_name") != ""))
-              .select(*keys[:-2], F.col("sales_rep").alias("salesperson"), F.col("customer_name").alias("customer"),
-                      "order_id", "order_seq")
-              .join(ledger.select(*keys), keys, "left_semi"))
-    return listed, ["order_seq", "order_id"]
+def place_orders(ledger: DataFrame, items: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """The orders with lines of each ledger entry: ``order_pos`` in the entry, number of ``lines`` and ``lines_before`` them.
+
+    These few columns place every line, so the lines themselves are moved only once, to meet their order.
+    """
+    keys = [*scope, "salesperson", "customer"]
+    counts = items.groupBy("order_id").agg(F.count("*").alias("lines"))
+    listed = ledger.select(*keys, F.posexplode("order_ids").alias("_pos", "order_id"))
+    earlier = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    return (listed.join(counts, "order_id")
+            .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+            .withColumn("order_pos", (F.col("_pos") + 1).cast("int")).drop("_pos"))
 
 
-def join_order_items(ledger: DataFrame, items: DataFrame, orders: DataFrame | None = None,
-                     scope: Sequence[str] = SCOPE) -> DataFrame:
+def join_order_items(placed: DataFrame, items: DataFrame) -> DataFrame:
     """Each ledger entry with the lines of all its orders, order by order, in document order.
 
-    With ``orders`` (the cleaned orders the ledger was built from) each
-    entry's orders come from the order table; without, from the ledger's
-    ``order_ids`` list.  Both give the same positions.  One blockwise pass
-    over an entry's orders gives each order's position and the number of
-    lines before it, so a line's number is that count plus its ``item_seq``
-    (lines of a document are numbered 1, 2, ... without gaps).
+    ``placed`` are the entries' orders (``place_orders``).  A line's number is the number of lines
+    before its order plus its ``item_seq`` (lines of a document are numbered 1, 2, ... without gaps).
     """
-    keys = [*scope, "salesperson", "customer"]
     lines = items.select("order_id", "item_seq", "product_id", "product_desc", "sold_qty", "unit_cost")
-    line_counts = lines.groupBy("order_id").agg(F.count("*").alias("_lines"))
-    entry_orders, order_cols = _entry_orders(ledger, orders, keys)
-    counted = entry_orders.join(line_counts, "order_id", "left").withColumn(
-        "_lines", F.coalesce(F.col("_lines"), F.lit(0)))
-    numbered = blockwise_running_sums(
-        counted, keys, order_cols, F.floor(F.col(order_cols[0]) / BLOCK),
-        {"order_pos": (F.lit(1), True), "_lines_before": (F.col("_lines"), False)})
-    return (numbered.join(lines, "order_id", "inner")
-            .withColumn("order_pos", F.col("order_pos").cast("int"))
-            .withColumn("line_no", (F.col("_lines_before") + F.col("item_seq")).cast("long"))
-            .drop("_lines", "_lines_before", *[c for c in order_cols if c != "order_id"]))
-
-
-def report_row_offsets(positions: DataFrame, entry_items: DataFrame,
-                       scope: Sequence[str] = SCOPE) -> DataFrame:
+    return (placed.join(lines, "order_id")
+            .withColumn("line_no", (F.col("lines_before") + F.col("item_seq")).cast("long"))
+            .drop("lines", "lines_before"))
+
+
+def report_row_offsets(positions: DataFrame, placed: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Where each entry's block starts in the rep's listing: 3 rows plus one per line."""
     keys = [*scope, "salesperson", "customer"]
-    counts = entry_items.groupBy(*keys).agg(F.count("*").alias("item_rows"))
-    sized = (positions.join(counts, keys, "left")
-             .withColumn("item_rows", F.coalesce(F.col("item_rows"), F.lit(0)).cast("long"))
-             .withColumn("rows_taken", F.col("item_rows") + 3))
-    before = blockwise_running_sum(sized, [*scope, "salesperson"], ["position"],
-                                   F.floor(F.col("position") / BLOCK), F.col("rows_taken"), "_rows_before",
-                                   inclusive=False)
-    return before.withColumn("start_row", (F.col("_rows_before") + 1).cast("long")).drop("_rows_before")
+    counts = placed.groupBy(*keys).agg(F.sum("lines").alias("item_rows"))
+    earlier = Window.partitionBy(*scope, "salesperson").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    return (positions.join(counts, keys, "left")
+            .withColumn("item_rows", F.coalesce(F.col("item_rows"), F.lit(0)).cast("long"))
+            .withColumn("rows_taken", F.col("item_rows") + 3)
+            .withColumn("start_row", (F.coalesce(F.sum("rows_taken").over(earlier), F.lit(0)) + 1).cast("long")))
 
 
-def report_rows(offsets: DataFrame, entry_items: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+def report_rows(offsets: DataFrame, placed: DataFrame, items: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Every rep's detail listing as rows ``row_idx, row_kind, cell_1, cell_2, quantity, unit_cost, line_value``.
 
     ``offsets`` holds ledger entries with ``visit_type``, ``time_spent``,
-    ``item_rows`` and ``start_row``; ``entry_items`` the joined order lines.
+    ``item_rows`` and ``start_row``; ``placed`` their orders (``place_orders``) and ``items`` the order lines.
     """
     keys = [*scope, "salesperson", "customer"]
     blank = F.lit("")
@@ -133,7 +112,7 @@ def report_rows(offsets: DataFrame, entry_items: DataFrame, scope: Sequence[str]
     block_rows = offsets.select(*scope, "salesperson", F.explode(fixed).alias("r"))
     block_rows = rows(block_rows, F.col("r.idx"), None, F.col("r.c1"), F.col("r.c2"), value=F.col("r.lv"),
                       kind_col=F.col("r.kind"))
-    lines = printable_line(entry_items).join(offsets.select(*keys, "start_row"), keys, "inner")
-    items = rows(lines, start + 1 + F.col("line_no"), "item", F.col("product_id"), F.col("description"),
+    lines = printable_line(join_order_items(placed.join(offsets.select(*keys, "start_row"), keys), items))
+    item_rows = rows(lines, start + 1 + F.col("line_no"), "item", F.col("product_id"), F.col("description"),
                  F.col("quantity"), F.col("unit_cost"), F.col("line_value_text"))
-    return block_rows.unionByName(items)
+    return block_rows.unionByName(item_rows)

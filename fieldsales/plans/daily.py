@@ -78,11 +78,11 @@ def detail_rows(visits: DataFrame, orders: DataFrame, items: DataFrame, matched:
     """
     matched = matched if matched is not None else match.match_fallback(visits, orders, grain="rep")
     called = called if called is not None else calls.called_orders(visits, orders)
-    # The ledger and its lines each feed two steps below; write them once.
+    # The ledger feeds several steps below; write it once.
     entries = materialize(ledger.customer_ledger(matched, called, orders), "ledger")
-    entry_items = materialize(detail.join_order_items(entries, items, orders), "ledger_lines")
-    offsets = detail.report_row_offsets(ledger.customer_position(entries), entry_items)
-    return detail.report_rows(offsets, entry_items)
+    placed = detail.place_orders(entries, items)
+    offsets = detail.report_row_offsets(ledger.customer_position(entries), placed)
+    return detail.report_rows(offsets, placed, items)
 
 
 def digest_documents(summary_df: DataFrame, requests_df: DataFrame) -> DataFrame:

@@ -124,8 +124,13 @@ def document_lines(documents: DataFrame, collapse_copies: bool = True) -> DataFr
     and a JSON null or missing field is null.  A missing, null or empty array
     gives no rows.  Copies of a document give identical lines, which collapse
     unless ``collapse_copies`` is off (a stream that already dropped copies).
+    Documents are brought together by order before they are taken apart, so their
+    lines need not move again to be compared, counted or joined by order.
     """
-    lines = (documents.where("readable").select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
+    readable = documents.where("readable").select("report_date", "order_id", "fetched_at", "entries")
+    if collapse_copies:
+        readable = readable.repartition("order_id")
+    lines = (readable.select("report_date", "order_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
              .select("report_date", "order_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("item_seq"),
                      F.col("e.product_id").alias("product_id"),
                      F.col("e.product_desc").alias("product_desc"),

@@ -14,3 +14,15 @@ def test_positions_need_no_second_match(spark, small_dir):
     positions = jobs.customer_position(spark, small_dir)
     assert reads(contacts, "timesheet_id") > 0
     assert reads(positions, "timesheet_id") <= reads(contacts, "timesheet_id")
+
+
+def test_order_lines_need_no_second_match(spark, small_dir):
+    assert reads(jobs.join_order_items(spark, small_dir), "timesheet_id") <= reads(jobs.classify_contact(spark, small_dir), "timesheet_id")
+
+
+def test_rows_move_order_lines_once(spark, small_dir):
+    rows = jobs.report_rows(spark, small_dir)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    parses = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(parses) == 1
