@@ -20,6 +20,10 @@ def test_order_lines_need_no_second_match(spark, small_dir):
     assert reads(jobs.join_order_items(spark, small_dir), "timesheet_id") <= reads(jobs.classify_contact(spark, small_dir), "timesheet_id")
 
 
+def test_offsets_and_rows_read_a_stored_ledger(spark, small_dir):
+    assert reads(jobs.report_row_offsets(spark, small_dir), "timesheet_id") == 0
+
+
 def test_rows_move_order_lines_once(spark, small_dir):
     rows = jobs.report_rows(spark, small_dir)
     rows.collect()
