@@ -30,3 +30,7 @@ def test_rows_move_order_lines_once(spark, small_dir):
     plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     parses = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
     assert len(parses) == 1
+
+
+def test_daily_activity_reads_a_stored_match(spark, small_dir):
+    assert reads(jobs.rep_daily_activity(spark, small_dir), "timesheet_id") == 0
